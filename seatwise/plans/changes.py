@@ -182,7 +182,7 @@ def payment_change_log(payment_changes: DataFrame) -> DataFrame:
     created = payment_changes.where(F.col("op") == "insert").select(
         "payment_id", F.lit("Created").alias("action"), F.lit(None).cast("string").alias("old_status"),
         F.col("after.status").alias("new_status"),
-        F.concat(F.lit("Payment created: "), F.format_number(F.col("after.amount"), 2)).alias("description"),
+        F.concat(F.lit("Payment created: "), F.col("after.amount").cast("decimal(18,2)").cast("string")).alias("description"),
         F.col("after.payment_date").alias("log_date"),
     )
     changed = payment_changes.where(
@@ -197,14 +197,6 @@ def payment_change_log(payment_changes: DataFrame) -> DataFrame:
     return created.unionByName(changed)
 
 
-def payment_inserts(payments: DataFrame) -> DataFrame:
-    """A payments table read as a feed of inserts (every row newly created at its payment date)."""
-    return payments.select(
-        "payment_id", F.lit("insert").alias("op"), F.lit(None).cast("struct<status:string>").alias("before"),
-        F.struct("status", "amount", "payment_date", "reservation_id").alias("after"), F.col("payment_date").alias("ts"),
-    )
-
-
 # ------------------------------------------------------------- ticket numbers
 
 def assign_ticket_numbers(reservations: DataFrame, prefix: str = "TK") -> DataFrame:
