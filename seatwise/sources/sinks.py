@@ -59,6 +59,23 @@ def checkpoint_dir(spark, fallback: str | None = None) -> str:
     return fallback
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers.
+
+    With a shared checkpoint folder configured (``spark.checkpoint.dir``) the
+    rows are written there and the lineage is cut, so a lost executor does not
+    force the expensive step to run again; otherwise the rows are persisted
+    (memory, spilling to disk), and recomputed from lineage if an executor is lost.
+    """
+    spark = df.sparkSession
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
