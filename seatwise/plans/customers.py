@@ -482,3 +482,47 @@ def user_monthly_spend_job(spark: SparkSession, path: str) -> DataFrame:
 
 def reservation_buckets_job(spark: SparkSession, path: str) -> DataFrame:
     return reservation_buckets(Snapshot(spark, path))
+
+
+# ----------------------------------------------------------------- user report
+
+def user_report(db: Snapshot, as_of=None, k: int = 10, months: int = 12) -> DataFrame:
+    """One nested record per active user: the statistics, the k latest trips and the monthly spend.
+
+    Both lists are bounded per user (k trips, one entry per month of the
+    window), so collecting them per user stays small.
+    """
+    stats = user_stats(db, as_of)
+    trips = user_recent_trips(db, k).groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "reservation_id", "trip_id", "departure_date", "departure_time",
+                                             "status", "amount"))).alias("recent_trips")
+    )
+    spend = user_monthly_spend(db, as_of, months).groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("year", "month", "total", "reservations")), asc=False).alias("monthly_spend")
+    )
+    empty_trips = F.array().cast(
+        "array<struct<rank:int,reservation_id:bigint,trip_id:bigint,departure_date:date,departure_time:int,"
+        "status:string,amount:decimal(10,2)>>"
+    )
+    empty_spend = F.array().cast("array<struct<year:int,month:int,total:decimal(18,2),reservations:bigint>>")
+    return stats.join(trips, "user_id", "left").join(spend, "user_id", "left").select(
+        *stats.columns,
+        F.coalesce(F.col("recent_trips"), empty_trips).alias("recent_trips"),
+        F.coalesce(F.col("monthly_spend"), empty_spend).alias("monthly_spend"),
+    )
+
+
+USER_REPORT_SQL = f"""
+WITH s AS ({USER_STATS_SQL}), t AS ({USER_RECENT_TRIPS_SQL}), m AS ({USER_MONTHLY_SPEND_SQL})
+SELECT s.*,
+  COALESCE((SELECT LIST({{'rank': rank, 'reservation_id': reservation_id, 'trip_id': trip_id,
+      'departure_date': departure_date, 'departure_time': departure_time, 'status': status, 'amount': amount}}
+      ORDER BY rank) FROM t WHERE t.user_id = s.user_id), []) AS recent_trips,
+  COALESCE((SELECT LIST({{'year': year, 'month': month, 'total': total, 'reservations': reservations}}
+      ORDER BY year DESC, month DESC) FROM m WHERE m.user_id = s.user_id), []) AS monthly_spend
+FROM s
+"""
+
+
+def user_report_job(spark: SparkSession, path: str) -> DataFrame:
+    return user_report(Snapshot(spark, path))

@@ -16,6 +16,7 @@ CASES = [
     ("user_recent_trips", c.user_recent_trips_job, c.USER_RECENT_TRIPS_SQL),
     ("user_monthly_spend", c.user_monthly_spend_job, c.USER_MONTHLY_SPEND_SQL),
     ("reservation_buckets", c.reservation_buckets_job, c.RESERVATION_BUCKETS_SQL),
+    ("user_report", c.user_report_job, c.USER_REPORT_SQL),
 ]
 
 
