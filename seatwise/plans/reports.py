@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions import clock
 from seatwise.functions.money import total
+from seatwise.operators.ranking import one_row
 from seatwise.sources.schemas import ROLE_COMPANY, TOTAL
 from seatwise.sources.snapshot import Snapshot
 
@@ -113,7 +114,7 @@ def dashboard_totals(db: Snapshot) -> DataFrame:
         F.count("*").alias("total_trips"), F.count_if(F.col("status") == 1).alias("active_trips")
     )
     revenue = db.payments.where(F.col("status") == "Completed").agg(total(F.col("amount")).alias("total_revenue"))
-    return users.crossJoin(res).crossJoin(trips).crossJoin(revenue)
+    return one_row(users, res, trips, revenue)
 
 
 DASHBOARD_TOTALS_SQL = """
@@ -148,7 +149,7 @@ def dashboard_today(db: Snapshot, as_of=None) -> DataFrame:
     recent = db.payments.agg(
         F.count_if(F.col("payment_date") >= now - F.expr("INTERVAL 24 HOURS")).alias("recent_payments")
     )
-    return users.crossJoin(trips).crossJoin(takings).crossJoin(open_res).crossJoin(recent)
+    return one_row(users, trips, takings, open_res, recent)
 
 
 DASHBOARD_TODAY_SQL = """
@@ -168,8 +169,9 @@ def dashboard_today_job(spark: SparkSession, path: str) -> DataFrame:
 
 def admin_dashboard(db: Snapshot, as_of=None) -> DataFrame:
     """The dashboard as served: the totals row merged with today's row."""
+    totals = dashboard_totals(db)
     today = dashboard_today(db, as_of).drop("active_users")
-    return dashboard_totals(db).crossJoin(today)
+    return one_row(totals, today)
 
 
 ADMIN_DASHBOARD_SQL = f"""
