@@ -4,7 +4,9 @@ A bulk job returns a ``JobOutput``: the outcome rows it reports plus every
 table it changed (full new versions) and every log it appends to.  Parquet has
 no multi-table transactions, so ``publish`` writes all of them under a fresh
 run directory and creates the ``_PUBLISHED`` marker only after the last table
-is complete; readers take the newest published run.  A failed or interrupted
+is complete; readers take the newest published run.  A run's ``tables``
+folder has the snapshot layout (``<table>.parquet``), so the next job can
+read it with ``Snapshot(spark, f"{run_dir}/tables")``.  A failed or interrupted
 run leaves no marker and is never read, and rerunning writes a new directory.
 """
 
@@ -32,9 +34,9 @@ def publish(output: JobOutput, root: str, run_id: str | None = None) -> str:
     run_dir = f"{root.rstrip('/')}/run={run_id}"
     output.result.write.mode("errorifexists").parquet(f"{run_dir}/outcomes")
     for name, df in output.tables.items():
-        df.write.mode("errorifexists").parquet(f"{run_dir}/tables/{name}")
+        df.write.mode("errorifexists").parquet(f"{run_dir}/tables/{name}.parquet")
     for name, df in output.appends.items():
-        df.write.mode("errorifexists").parquet(f"{run_dir}/appends/{name}")
+        df.write.mode("errorifexists").parquet(f"{run_dir}/appends/{name}.parquet")
     spark = output.result.sparkSession
     spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("errorifexists").parquet(
         f"{run_dir}/{MARKER}"
