@@ -12,7 +12,6 @@ run leaves no marker and is never read, and rerunning writes a new directory.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass, field
 
@@ -76,11 +75,3 @@ def materialize(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(configured)
         return df.checkpoint(eager=True)
     return df.persist()
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
