@@ -277,3 +277,52 @@ def test_search_matches_city_names_under_turkish_case_rules(spark):
     assert got == {1: (1, None), 2: (None, "unknown_city"), 3: (None, "past_date")}
     row = search.search_trips(db, req.where(F.col("request_id") == 1), as_of=NOON).first()
     assert (row["time_text"], row["free_seats"], row["model"]) == ("09:00", 1, "")
+
+
+def test_company_patch_checks_ownership_only(spark):
+    db = snapshot(
+        spark,
+        vehicles=[dict(vehicle_id=1, vehicle_type="Bus", seat_count=3, active=True, created_at=NOON, company_id=9)],
+        trips=[trip(1, departure_date=dt.date(2026, 6, 1)), trip(2)],
+    )
+    patch = spark.createDataFrame([(1, 9, Decimal("150.00")), (2, 8, Decimal("150.00"))],
+                                  "trip_id bigint, company_id bigint, price decimal(10,2)")
+    got = {r["trip_id"]: (r["reason"], r["price"]) for r in scheduling.update_trips(db, patch, as_of=NOON).result.collect()}
+    assert got == {1: (None, m(150)), 2: ("not_owner", m(100))}
+
+
+def test_direct_trip_path_allows_price_zero_and_skips_conflicts(spark):
+    day = dt.date(2026, 8, 1)
+    db = snapshot(
+        spark, cities=CITIES,
+        vehicles=[dict(vehicle_id=1, vehicle_type="Bus", seat_count=3, active=True, created_at=NOON),
+                  dict(vehicle_id=2, vehicle_type="Bus", seat_count=3, active=False, created_at=NOON)],
+        trips=[trip(1, departure_date=day)],
+    )
+    req = spark.createDataFrame(
+        [(1, 101, 1, 1, 2, day, 9 * 3600, Decimal("0.00")), (2, 102, 2, 1, 2, day, 15 * 3600, Decimal("10.00"))],
+        "seq bigint, new_trip_id bigint, vehicle_id bigint, from_city_id bigint, to_city_id bigint, "
+        "departure_date date, departure_time int, price decimal(10,2)",
+    )
+    got = {r["new_trip_id"]: r["reason"] for r in scheduling.add_trips(db, req, direct=True).result.collect()}
+    assert got == {101: None, 102: "bad_vehicle"}
+
+
+def test_accounts_by_id_forms(spark):
+    db = snapshot(spark, users=[dict(user_id=1, role_id=2, full_name="A", email="a@b.c", created_at=NOON, status=1),
+                                dict(user_id=2, role_id=2, full_name="B", email="b@b.c", created_at=NOON, status=0)])
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "user_id bigint")
+    assert {r["user_id"] for r in listings.accounts_by_id(db, ids).collect()} == {1}
+    assert {r["user_id"] for r in listings.accounts_by_id(db, ids, admin=True).collect()} == {1, 2}
+
+
+def test_company_trips_capacity_rules(spark):
+    db = snapshot(
+        spark, cities=CITIES,
+        vehicles=[dict(vehicle_id=1, vehicle_type="Bus", seat_count=3, active=True, created_at=NOON, company_id=9)],
+        seats=[dict(seat_id=1, vehicle_id=1, seat_no="1", is_active=True),
+               dict(seat_id=2, vehicle_id=1, seat_no="2", is_active=False)],
+        trips=[trip(1)],
+    )
+    assert reports.company_trips(db).first()["capacity"] == 1
+    assert reports.company_trips(db, count_all_seats=True).first()["capacity"] == 2
