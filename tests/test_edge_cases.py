@@ -326,3 +326,23 @@ def test_company_trips_capacity_rules(spark):
     )
     assert reports.company_trips(db).first()["capacity"] == 1
     assert reports.company_trips(db, count_all_seats=True).first()["capacity"] == 2
+
+
+def test_procedure_retry_rule_counts_every_attempt(spark):
+    db = snapshot(spark, notification_queue=[
+        dict(notification_id=1, user_id=1, notification_type="Payment", notification_method="Email", message="m",
+             status="Pending", created_at=NOON, retry_count=1),
+    ])
+    results = spark.createDataFrame([(1, 1, False), (1, 2, True)], "notification_id bigint, attempt int, success boolean")
+    row = outbox.apply_delivery_results(db, results, as_of=NOON, mode="procedure").result.first()
+    assert (row["status"], row["retry_count"], row["sent_at"]) == ("Sent", 3, NOON)
+
+
+def test_payment_status_change_is_logged(spark):
+    feed = spark.createDataFrame(
+        [(5, "update", ("Pending", Decimal("10.00"), NOON), ("Completed", Decimal("10.00"), NOON), NOON)],
+        "payment_id bigint, op string, before struct<status:string,amount:decimal(10,2),payment_date:timestamp_ntz>, "
+        "after struct<status:string,amount:decimal(10,2),payment_date:timestamp_ntz>, ts timestamp_ntz",
+    )
+    (row,) = changes.payment_change_log(feed).collect()
+    assert (row["action"], row["old_status"], row["new_status"]) == ("StatusChanged", "Pending", "Completed")
