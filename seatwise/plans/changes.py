@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions import preferences as prefs
-from seatwise.plans.reports import route_revenue
+from seatwise.plans.reports import ROUTE_REVENUE_SQL, route_revenue
 from seatwise.sources.schemas import SCHEMAS
 from seatwise.sources.snapshot import Snapshot
 
@@ -401,8 +401,6 @@ def route_revenue_after_changes(db: Snapshot) -> DataFrame:
 
 
 def _route_revenue_over(reservations_sql: str) -> str:
-    from seatwise.plans.reports import ROUTE_REVENUE_SQL
-
     return f"WITH merged AS ({reservations_sql})\n" + ROUTE_REVENUE_SQL.replace("FROM reservations r", "FROM merged r")
 
 
