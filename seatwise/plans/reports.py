@@ -483,3 +483,72 @@ JOIN cities fc ON fc.city_id = t.from_city_id JOIN cities tc ON tc.city_id = t.t
 
 def company_trips_job(spark: SparkSession, path: str) -> DataFrame:
     return company_trips(Snapshot(spark, path))
+
+
+# ------------------------------------------------------- route occupancy by day
+
+def route_occupancy_daily(db: Snapshot) -> DataFrame:
+    """Per route and departure day: active trips, inventory and sold seats, pooled occupancy percent.
+
+    For demand planning: which routes run full on which days.  The inventory
+    is reduced per trip before it meets the trips.
+    """
+    trips = (
+        db.trips.where(F.col("status") == 1).select("trip_id", "from_city_id", "to_city_id", "departure_date")
+        .join(db.cities.select(F.col("city_id").alias("from_city_id"), F.col("city_name").alias("from_city")), "from_city_id")
+        .join(db.cities.select(F.col("city_id").alias("to_city_id"), F.col("city_name").alias("to_city")), "to_city_id")
+        .join(_inventory_per_trip(db), "trip_id", "left")
+    )
+    agg = trips.groupBy("from_city", "to_city", "departure_date").agg(
+        F.count("*").alias("trips"),
+        F.coalesce(F.sum("inventory_seats"), F.lit(0)).cast("bigint").alias("inventory_seats"),
+        F.coalesce(F.sum("sold_seats"), F.lit(0)).cast("bigint").alias("sold_seats"),
+    )
+    return agg.select(
+        "from_city", "to_city", "departure_date", "trips", "inventory_seats", "sold_seats",
+        F.when(F.col("inventory_seats") > 0, F.col("sold_seats") * F.lit(100.0) / F.col("inventory_seats"))
+        .otherwise(F.lit(0.0)).alias("occupancy_pct"),
+    )
+
+
+ROUTE_OCCUPANCY_DAILY_SQL = """
+WITH inv AS (SELECT trip_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE is_reserved) AS r FROM trip_seats GROUP BY trip_id)
+SELECT fc.city_name AS from_city, tc.city_name AS to_city, t.departure_date, COUNT(*) AS trips,
+  CAST(COALESCE(SUM(inv.n), 0) AS BIGINT) AS inventory_seats, CAST(COALESCE(SUM(inv.r), 0) AS BIGINT) AS sold_seats,
+  CASE WHEN COALESCE(SUM(inv.n), 0) > 0 THEN COALESCE(SUM(inv.r), 0) * CAST(100 AS DOUBLE) / SUM(inv.n)
+       ELSE CAST(0 AS DOUBLE) END AS occupancy_pct
+FROM trips t JOIN cities fc ON fc.city_id = t.from_city_id JOIN cities tc ON tc.city_id = t.to_city_id
+LEFT JOIN inv ON inv.trip_id = t.trip_id
+WHERE t.status = 1
+GROUP BY 1, 2, 3
+"""
+
+
+def route_occupancy_daily_job(spark: SparkSession, path: str) -> DataFrame:
+    return route_occupancy_daily(Snapshot(spark, path))
+
+
+# -------------------------------------------------------- cancellation reasons
+
+def cancellation_reason_counts(db: Snapshot) -> DataFrame:
+    """Cancelled reservations per stored reason id (NULL: none given), with their share of all cancellations.
+
+    The total is one number, counted up front.
+    """
+    cancelled = db.reservations.where(F.col("status") == "Cancelled")
+    total_count = cancelled.count()
+    return cancelled.groupBy("cancel_reason_id").agg(F.count("*").alias("cancellations")).select(
+        "cancel_reason_id", "cancellations",
+        (F.col("cancellations") * F.lit(100.0) / F.lit(max(total_count, 1))).alias("share_pct"),
+    )
+
+
+CANCELLATION_REASON_COUNTS_SQL = """
+SELECT cancel_reason_id, COUNT(*) AS cancellations,
+  COUNT(*) * CAST(100 AS DOUBLE) / (SELECT COUNT(*) FROM reservations WHERE status = 'Cancelled') AS share_pct
+FROM reservations WHERE status = 'Cancelled' GROUP BY cancel_reason_id
+"""
+
+
+def cancellation_reason_counts_job(spark: SparkSession, path: str) -> DataFrame:
+    return cancellation_reason_counts(Snapshot(spark, path))
