@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.tokens import ID, TokenEncoder, tokenizer_definition
+from seatwise.llm.tokens import ID, tokenizer_definition, worker_encoder
 
 CONTEXTS = (4096, 2048, 1024, 512)
 SHORTEST = 64
@@ -108,7 +108,7 @@ def pack(sizes: list[int], last: bool, contexts: tuple[int, ...] = CONTEXTS) ->
 
 def _packed(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TokenEncoder(definition), np.array([end_id], ID).tobytes()
+        encoder, end = worker_encoder(definition), np.array([end_id], ID).tobytes()
         first = TaskContext.get().partitionId() << 33
         sequence, placed = first, {}
         # Documents of the run: doc_id, ids, where these start in the document, ids of the whole document.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from seatwise.llm import rans
 from seatwise.llm.binary_files import read_files, write_records
 from seatwise.llm.shared import shared_folder, stored
-from seatwise.llm.tokens import ID, TokenEncoder, tokenizer_definition
+from seatwise.llm.tokens import ID, tokenizer_definition, worker_encoder
 
 MAGIC = b"TOKSEG01"
 FIELDS = "<8s5Q"
@@ -80,7 +80,7 @@ def read_segments(content: bytes) -> Iterator[tuple[list[int | None], list[np.nd
 
 def _segments(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TokenEncoder(definition), np.array([end_id], ID).tobytes()
+        encoder, end = worker_encoder(definition), np.array([end_id], ID).tobytes()
         doc_ids, documents, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

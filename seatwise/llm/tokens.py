@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Ids are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
-MEMO = 500_000
+MEMO = 1_000_000
+
+
+class _UnevenSpace(Exception):
+    """A text cannot be cut at every space."""
 
 
 class TokenEncoder(dict):
@@ -18,38 +25,71 @@ class TokenEncoder(dict):
 
     A text is cut before every single space between other characters, where no token can span, so the
     pieces' ids joined are those of the whole text. Special tokens written out in a text are ordinary text.
-    The tokenizer is read on an executor, from content that the driver sent or from a path.
+    Most pieces are one word of Latin letters. Those go straight to the tokenizer's model, in the characters
+    that its normaliser and pre-tokenizer make of the letters one by one.
     """
 
     _CUT = re.compile(r"(?<=\S) (?=\S)")
-    _IRREGULAR = re.compile(r"\s \s?|\s\s|^ | $")
-    _TAIL = re.compile(r"(?<=[^\W\d_])[^\w\s']+$")
+    _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+    _WORD = re.compile(rf" ?[{_LETTERS}]+")
+    _TAIL = re.compile(rf"(?<=[{_LETTERS}])[!-&(-/:-@\[-^`{{-~]+\Z")
 
     def __init__(self, definition: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.letters = {ord(c): self._prepared(c) for c in map(chr, range(32, 256)) if re.match(rf"[ {self._LETTERS}]", c)}
+
+    def _prepared(self, letter: str) -> str:
+        """What the model sees of a letter."""
+        if self.tokenizer.normalizer:
+            letter = self.tokenizer.normalizer.normalize_str(letter)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+
+    def _whole(self, piece: str) -> bytes:
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MEMO:
-            self.clear()
-        tail = self._TAIL.search(piece)
-        if tail:
+        if piece[-1:].isspace() or piece[1:2].isspace():
+            raise _UnevenSpace
+        if self._WORD.fullmatch(piece):
+            ids = array("I", [t.id for t in self.model.tokenize(piece.translate(self.letters))]).tobytes()
+        elif tail := self._TAIL.search(piece):
             ids = self[piece[:tail.start()]] + self[tail.group()]
         else:
-            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, ID).tobytes()
+            ids = self._whole(piece)
+        if len(self) >= MEMO:
+            self.clear()
         self[piece] = ids
         return ids
 
     def ids(self, text: str | None) -> bytes:
         """Ids of a text; NULL counts as empty."""
-        if not text:
-            return b""
-        if self._IRREGULAR.search(text):
-            starts = [0, *(m.start() for m in self._CUT.finditer(text)), len(text)]
-            return b"".join([self[text[a:b]] for a, b in zip(starts, starts[1:])])
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]))
+        text = text or ""
+        if "\0" not in text:
+            try:
+                return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+            except _UnevenSpace:
+                pass
+        starts = [0, *(m.start() for m in self._CUT.finditer(text)), len(text)]
+        return b"".join([self._uneven(text[a:b]) for a, b in zip(starts, starts[1:])])
+
+    def _uneven(self, piece: str) -> bytes:
+        """Ids of a piece that may begin or end with several white-space characters."""
+        try:
+            return self[piece]
+        except _UnevenSpace:
+            return self._whole(piece)
+
+
+def worker_encoder(definition: str) -> TokenEncoder:
+    """The encoder of this Python process. It outlives a task, so the next one starts with its words."""
+    kept = vars(sys.modules.setdefault("token_encoders", types.ModuleType("token_encoders")))
+    if kept.get("definition") != definition:
+        kept.update(definition=definition, encoder=TokenEncoder(definition))
+    return kept["encoder"]
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
