@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from seatwise.llm.shared import attach, stored
 
@@ -26,7 +27,7 @@ SEGMENT_BITS = 1 << 19
 HASHES = 3
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def text_digest(text: pa.Array) -> pa.Array:
     """SHA-256 of each text with A-Z lower-cased; NULL counts as empty."""
     lowered = pc.ascii_lower(pc.fill_null(text, ""))

@@ -88,14 +88,16 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     order = stored(following(ids, "doc_id")).select(
         F.col("doc_id").alias("before"), "quarter", F.col("next_doc_id").alias("doc_id")
     )
-    heads = docs.join(order, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(
+    # Both joins below need the same rows by doc_id, so the texts are shuffled once.
+    named, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null").withColumn("head", F.lit(""))
+    heads = named.join(order, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(
         F.min(F.expr("substring(text, 1, quarter)")).alias("head")
     )
     kept = F.length("text") - F.floor(F.length("text") / 4).cast("int")
-    edited = docs.join(heads, "doc_id", "left").select(
+    edited = named.join(heads, "doc_id").unionByName(nameless).select(
         "doc_id", F.xxhash64("text").alias("version"),
         F.concat(F.substring("text", F.lit(1), kept),
-                 F.substring(F.coalesce("head", F.lit("")), F.lit(1), F.length("text") - kept)).alias("edited"),
+                 F.substring("head", F.lit(1), F.length("text") - kept)).alias("edited"),
     ).select("doc_id", "version", F.sha2("edited", 256).alias("edited_sha256"), sketch(F.col("edited")).alias("edited_sketch"))
     after = prints.join(order, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(F.min("sketch").alias("next_sketch"))
     own = prints.dropDuplicates(["doc_id", "version"])
