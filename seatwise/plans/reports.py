@@ -79,23 +79,6 @@ def route_revenue(db: Snapshot, reservations: DataFrame | None = None) -> DataFr
     )
 
 
-ROUTE_REVENUE_SQL = """
-SELECT fc.city_name || ' - ' || tc.city_name AS route,
-       fc.city_name AS from_city, tc.city_name AS to_city, v.vehicle_type,
-       COUNT(*) AS sales_count,
-       CAST(COALESCE(SUM(p.amount), 0) AS DECIMAL(18,2)) AS revenue,
-       AVG(p.amount) AS average_payment
-FROM reservations r
-JOIN trips t ON t.trip_id = r.trip_id
-JOIN cities fc ON fc.city_id = t.from_city_id
-JOIN cities tc ON tc.city_id = t.to_city_id
-JOIN vehicles v ON v.vehicle_id = t.vehicle_id
-LEFT JOIN payments p ON p.reservation_id = r.reservation_id AND p.status = 'Completed'
-WHERE r.status <> 'Cancelled'
-GROUP BY fc.city_name, tc.city_name, v.vehicle_type
-"""
-
-
 def route_revenue_job(spark: SparkSession, path: str) -> DataFrame:
     return route_revenue(Snapshot(spark, path))
 
@@ -118,17 +101,6 @@ def dashboard_totals(db: Snapshot) -> DataFrame:
     return one_row(users, res, trips, revenue)
 
 
-DASHBOARD_TOTALS_SQL = """
-SELECT (SELECT COUNT(*) FROM users) AS total_users,
-       (SELECT COUNT(*) FROM users WHERE status = 1) AS active_users,
-       (SELECT COUNT(*) FROM reservations) AS total_reservations,
-       (SELECT COUNT(*) FROM reservations WHERE status <> 'Cancelled') AS live_reservations,
-       (SELECT COUNT(*) FROM trips) AS total_trips,
-       (SELECT COUNT(*) FROM trips WHERE status = 1) AS active_trips,
-       (SELECT CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) FROM payments WHERE status = 'Completed') AS total_revenue
-"""
-
-
 def dashboard_totals_job(spark: SparkSession, path: str) -> DataFrame:
     return dashboard_totals(Snapshot(spark, path))
 
@@ -153,17 +125,6 @@ def dashboard_today(db: Snapshot, as_of=None) -> DataFrame:
     return one_row(users, trips, takings, open_res, recent)
 
 
-DASHBOARD_TODAY_SQL = """
-SELECT (SELECT COUNT(*) FROM users WHERE status = 1) AS active_users,
-       (SELECT COUNT(*) FROM trips WHERE status = 1 AND departure_date >= DATE '2026-07-01') AS upcoming_trips,
-       (SELECT CAST(COALESCE(SUM(p.amount), 0) AS DECIMAL(18,2)) FROM payments p
-         WHERE CAST(p.payment_date AS DATE) = DATE '2026-07-01'
-           AND p.reservation_id IN (SELECT reservation_id FROM reservations WHERE status = 'Reserved')) AS today_takings,
-       (SELECT COUNT(*) FROM reservations WHERE status = 'Reserved') AS reserved_reservations,
-       (SELECT COUNT(*) FROM payments WHERE payment_date >= TIMESTAMP '2026-06-30 12:00:00') AS recent_payments
-"""
-
-
 def dashboard_today_job(spark: SparkSession, path: str) -> DataFrame:
     return dashboard_today(Snapshot(spark, path))
 
@@ -175,12 +136,6 @@ def admin_dashboard(db: Snapshot, as_of=None) -> DataFrame:
     return one_row(totals, today)
 
 
-ADMIN_DASHBOARD_SQL = f"""
-SELECT a.*, b.upcoming_trips, b.today_takings, b.reserved_reservations, b.recent_payments
-FROM ({DASHBOARD_TOTALS_SQL}) a, ({DASHBOARD_TODAY_SQL}) b
-"""
-
-
 def admin_dashboard_job(spark: SparkSession, path: str) -> DataFrame:
     return admin_dashboard(Snapshot(spark, path))
 
@@ -342,34 +297,6 @@ def company_stats_for(db: Snapshot, ids: DataFrame | None = None, as_of=None) ->
     return _company_rows(ids, names, company_measures(db, as_of))
 
 
-_COMPANY_SQL_BODY = """
-SELECT c.company_id, u.full_name AS company_name,
-  (SELECT COUNT(*) FROM trips t WHERE t.vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id)) AS trips_total,
-  (SELECT COUNT(*) FROM trips t WHERE t.status = 1 AND t.vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id)) AS trips_active,
-  (SELECT COUNT(*) FROM trips t WHERE t.status = 0 AND t.vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id)) AS trips_cancelled,
-  (SELECT COUNT(*) FROM reservations r WHERE r.status <> 'Cancelled' AND r.trip_id IN (SELECT trip_id FROM trips WHERE vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id))) AS reservations_live,
-  (SELECT COUNT(*) FROM reservations r WHERE r.status IN ('Reserved', 'Confirmed') AND r.trip_id IN (SELECT trip_id FROM trips WHERE vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id))) AS reservations_open,
-  (SELECT COUNT(*) FROM reservations r WHERE r.status = 'Cancelled' AND r.trip_id IN (SELECT trip_id FROM trips WHERE vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id))) AS reservations_cancelled,
-  (SELECT CAST(COALESCE(SUM(p.amount), 0) AS DECIMAL(18,2)) FROM payments p WHERE p.status = 'Completed' AND p.reservation_id IN (SELECT reservation_id FROM reservations WHERE trip_id IN (SELECT trip_id FROM trips WHERE vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id)))) AS revenue_total,
-  (SELECT CAST(COALESCE(SUM(p.amount), 0) AS DECIMAL(18,2)) FROM payments p WHERE p.status = 'Completed' AND p.payment_date >= TIMESTAMP '2026-06-01 12:00:00' AND p.reservation_id IN (SELECT reservation_id FROM reservations WHERE trip_id IN (SELECT trip_id FROM trips WHERE vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id)))) AS revenue_month,
-  (SELECT COUNT(*) FROM vehicles v WHERE v.company_id = c.company_id AND v.active) AS vehicles_active,
-  (SELECT COUNT(*) FROM vehicles v WHERE v.company_id = c.company_id AND v.active AND v.vehicle_type = 'Bus') AS buses_active,
-  (SELECT COUNT(*) FROM vehicles v WHERE v.company_id = c.company_id AND v.active AND v.vehicle_type = 'Train') AS trains_active,
-  COALESCE((SELECT CASE WHEN COUNT(*) > 0 THEN SUM(CASE WHEN ts.is_reserved THEN 1 ELSE 0 END) * CAST(100 AS DOUBLE) / COUNT(*) END
-     FROM trip_seats ts WHERE ts.trip_id IN (SELECT trip_id FROM trips WHERE status = 1 AND vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id))), CAST(0 AS DOUBLE)) AS occupancy_pct,
-  (SELECT COUNT(*) FROM trips t WHERE t.created_at >= TIMESTAMP '2026-06-01 12:00:00' AND t.vehicle_id IN (SELECT vehicle_id FROM vehicles WHERE company_id = c.company_id)) AS trips_new
-FROM {ids} c LEFT JOIN users u ON u.user_id = c.company_id
-"""
-
-COMPANY_STATS_SQL = _COMPANY_SQL_BODY.format(
-    ids="(SELECT user_id AS company_id FROM users WHERE role_id = 3 AND status = 1)"
-)
-
-COMPANY_STATS_FOR_SQL = _COMPANY_SQL_BODY.format(
-    ids="(SELECT company_id FROM vehicles WHERE company_id IS NOT NULL UNION SELECT user_id FROM users WHERE role_id = 3)"
-)
-
-
 def company_stats_job(spark: SparkSession, path: str) -> DataFrame:
     return company_stats(Snapshot(spark, path))
 

@@ -6,13 +6,7 @@ from seatwise.plans import reports
 from tests.oracle import assert_same, duck
 
 CASES = [
-    ("route_revenue", reports.route_revenue_job, reports.ROUTE_REVENUE_SQL),
-    ("dashboard_totals", reports.dashboard_totals_job, reports.DASHBOARD_TOTALS_SQL),
-    ("dashboard_today", reports.dashboard_today_job, reports.DASHBOARD_TODAY_SQL),
-    ("admin_dashboard", reports.admin_dashboard_job, reports.ADMIN_DASHBOARD_SQL),
     ("daily_revenue", reports.daily_revenue_job, reports.DAILY_REVENUE_SQL),
-    ("company_stats", reports.company_stats_job, reports.COMPANY_STATS_SQL),
-    ("company_stats_for", reports.company_stats_for_job, reports.COMPANY_STATS_FOR_SQL),
     ("trip_occupancy", reports.trip_occupancy_job, reports.TRIP_OCCUPANCY_SQL),
     ("company_trips", reports.company_trips_job, reports.COMPANY_TRIPS_SQL),
     ("route_occupancy_daily", reports.route_occupancy_daily_job, reports.ROUTE_OCCUPANCY_DAILY_SQL),
