@@ -13,7 +13,7 @@ from seatwise.llm.exact_dedup import drop_exact_copies
 from seatwise.llm.mixing import mixed_documents
 from seatwise.llm.packing import pack_documents
 from seatwise.llm.quality import ACCEPTED, quality_score, train_quality
-from seatwise.llm.shared import stored
+from seatwise.llm.shared import in_small_batches, stored
 from seatwise.llm.simhash import drop_near_duplicates
 from seatwise.llm.tokens import tokenizer_definition
 
@@ -21,17 +21,17 @@ from seatwise.llm.tokens import tokenizer_definition
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` accepts."""
     network = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(quality_score(F.col("text"), network) >= ACCEPTED)
+    return in_small_batches(docs).where(quality_score(F.col("text"), network) >= ACCEPTED)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each distinct text."""
-    return drop_exact_copies(docs)
+    return drop_exact_copies(in_small_batches(docs))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents, placed in sequences."""
-    return pack_documents(docs, tokenizer_definition("word_bpe_49k.json"), 2)
+    return pack_documents(in_small_batches(docs), tokenizer_definition("word_bpe_49k.json"), 2)
 
 
 STAGES = [

@@ -34,6 +34,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """``docs``, after telling its session to send Python at most ``rows`` rows at a time.
+
+    Texts can be long. At Spark's default of 10,000 rows, each batch would take much of an executor's memory,
+    once in the JVM and again in Python.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    return docs
+
+
 def attach(rows: DataFrame, groups: DataFrame, key: str, spread: Column, slots: int = 64) -> DataFrame:
     """Inner-join ``groups`` (one row per ``key``) onto ``rows`` without gathering a hot key in one task.
 

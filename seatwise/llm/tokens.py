@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 #: Ids are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
-MEMO = 1_000_000
+#: Pieces remembered by a process, about 50 MB.
+MEMO = 250_000
 
 
 class _UnevenSpace(Exception):
