@@ -86,7 +86,7 @@ def possibly_repeated(digests: DataFrame, column: str = "digest") -> Column:
     )
     filter_bits = np.zeros(bits // 8, np.uint8)
     size = SEGMENT_BITS // 8
-    for row in merged.toLocalIterator():
+    for row in merged.collect():
         filter_bits[row.segment * size:(row.segment + 1) * size] = np.frombuffer(row.twice, np.uint8)
     shared = spark.sparkContext.broadcast(filter_bits)
 
@@ -125,8 +125,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     columns = [F.col(f"_row.`{c}`") for c in docs.columns]
     rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), text_digest("text").alias("digest"))
     digests = stored(rows.select("_id", "digest"))
-    flagged = rows.withColumn("_maybe", possibly_repeated(digests))
-    again = digests.where(possibly_repeated(digests))
+    maybe = possibly_repeated(digests)
+    flagged = rows.withColumn("_maybe", maybe)
+    again = digests.where(maybe)
     keep = again.groupBy("digest").agg(F.max("_id").alias("_keep"))
     first = Window.partitionBy("digest", "_id").orderBy("_id")
     kept = (
