@@ -9,7 +9,9 @@ or a micro-batch of a stream.
 
 Where the latest event per key decides (seat state, merged reservations), the
 decision is a ``max_by`` over ``seq`` -- a partially aggregated reduction, so a
-hot key is combined on the map side rather than sorted in one task.
+hot key is combined on the map side rather than sorted in one task.  Replayed
+copies cannot change such a maximum, so they need no step of their own; elsewhere
+they are dropped after the filter, when few rows are left.
 """
 
 from __future__ import annotations
@@ -94,14 +96,13 @@ def expand_trip_seats(db: Snapshot, new_trips: DataFrame | None = None) -> DataF
 
 
 def _seat_events(changes: DataFrame, include_frees: bool) -> DataFrame:
-    ev = distinct_events(changes)
-    occupy = ev.where(F.col("op") == "insert").select(
+    occupy = changes.where(F.col("op") == "insert").select(
         F.col("after.trip_id").alias("trip_id"), F.col("after.seat_id").alias("seat_id"), "seq", "ts",
         F.lit(True).alias("occupies"),
     )
     if not include_frees:
         return occupy
-    frees = ev.where(
+    frees = changes.where(
         (F.col("op") == "update") & (F.col("before.status") != "Cancelled") & (F.col("after.status") == "Cancelled")
     ).select(
         F.col("after.trip_id").alias("trip_id"), F.col("after.seat_id").alias("seat_id"), "seq", "ts",
@@ -231,7 +232,7 @@ def _user_prefs(db: Snapshot) -> DataFrame:
 
 def notify_reserved(db: Snapshot, changes: DataFrame) -> DataFrame:
     """Outbox rows for new reservations, unless the user switched reservation messages off."""
-    ev = distinct_events(changes).where(F.col("op") == "insert").select(
+    ev = distinct_events(changes.where(F.col("op") == "insert")).select(
         "event_id", F.col("after.user_id").alias("user_id"), "reservation_id", "ts"
     )
     j = ev.join(_user_prefs(db), "user_id", "left").where(prefs.type_enabled(F.col("_prefs"), "reservation_enabled"))
@@ -256,9 +257,9 @@ WHERE ev.op = 'insert' AND COALESCE(u.preferences.reservation_enabled, TRUE)
 
 def notify_cancelled(db: Snapshot, changes: DataFrame) -> DataFrame:
     """Outbox rows for moves into Cancelled, with the stored reason id, unless opted out."""
-    ev = distinct_events(changes).where(
+    ev = distinct_events(changes.where(
         (F.col("op") == "update") & (F.col("before.status") != "Cancelled") & (F.col("after.status") == "Cancelled")
-    ).select("event_id", F.col("after.user_id").alias("user_id"), "reservation_id",
+    )).select("event_id", F.col("after.user_id").alias("user_id"), "reservation_id",
              F.col("after.cancel_reason_id").alias("reason_id"), "ts")
     j = ev.join(_user_prefs(db), "user_id", "left").where(prefs.type_enabled(F.col("_prefs"), "cancellation_enabled"))
     return j.select(
@@ -310,16 +311,16 @@ def notify_registered(new_users: DataFrame) -> DataFrame:
 
 def reservation_audit_log(changes: DataFrame) -> DataFrame:
     """Created, PaymentCompleted and Cancelled audit rows; admin changes and deletes write none."""
-    ev = distinct_events(changes).where(~F.col("actor").eqNullSafe(F.lit("admin")))
     cancelled = (F.col("op") == "update") & (F.col("before.status") != "Cancelled") & (F.col("after.status") == "Cancelled")
     paid = (F.col("op") == "update") & (F.col("before.payment_status") != "Paid") & (F.col("after.payment_status") == "Paid")
     action = (
         F.when(F.col("op") == "insert", "Created").when(cancelled, "Cancelled").when(paid, "PaymentCompleted")
     )
-    return ev.withColumn("action", action).where(F.col("action").isNotNull()).select(
-        "event_id", "reservation_id", "action", F.col("after.user_id").alias("performed_by"),
+    logged = changes.where(~F.col("actor").eqNullSafe(F.lit("admin")) & action.isNotNull()).select(
+        "event_id", "reservation_id", action.alias("action"), F.col("after.user_id").alias("performed_by"),
         F.col("ts").alias("log_date"),
     )
+    return distinct_events(logged)
 
 
 RESERVATION_AUDIT_LOG_SQL = """
@@ -335,10 +336,10 @@ SELECT event_id, reservation_id, action, after.user_id AS performed_by, ts AS lo
 
 def card_audit_log(requests: DataFrame) -> DataFrame:
     """Masked card details of purchases (bookings with mode 1, and payments) that carry a card number."""
-    r = distinct_events(requests, "request_id").where(
+    r = distinct_events(requests.where(
         F.col("card_number").isNotNull()
         & (((F.col("action") == "book") & (F.col("mode") == 1)) | (F.col("action") == "pay"))
-    )
+    ), "request_id")
     digits = F.regexp_replace("card_number", r"[^0-9]", "")
     return r.select(
         "request_id", "reservation_id", F.concat(F.lit("**** **** **** "), F.right(digits, F.lit(4))).alias("masked"),
@@ -368,7 +369,7 @@ def merge_reservation_changes(db: Snapshot, changes: DataFrame | None = None) ->
     same table.
     """
     feed = db.reservation_changes if changes is None else changes
-    last = distinct_events(feed).groupBy("reservation_id").agg(
+    last = feed.groupBy("reservation_id").agg(
         F.max_by(F.struct("op", "after"), "seq").alias("_last")
     )
     snap = db.reservations
