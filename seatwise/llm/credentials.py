@@ -19,7 +19,7 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 # Named values that only together make a credential: who, with what, and where.
 IDENTIFIER = r"user(?:_?name)?|login|account|client_?id|access_?key_?id"
-SHORT_SECRET = r"pwd|pass|passphrase|private_?key|auth_?key"
+SHORT_SECRET = r"pwd|pass|passphrase|private_?key|auth_?key|secret_?key|secret_?access_?key"
 ENDPOINT = r"host|server|endpoint|base_?url"
 WEAK = (
     rf"""(?i)(?<![A-Za-z0-9])(?:(?:{IDENTIFIER}|{SHORT_SECRET}|{ENDPOINT})["']?\x20*[:=]\x20*["']?[A-Za-z0-9@:/+_.-]{{3,}}"""
@@ -56,18 +56,18 @@ def credential_spans(docs: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("row", "kind").orderBy("nth")
     placed = rows.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far)).select(
         "row", "doc_id", "match", (F.col("end") - F.length("match")).alias("start"), "end",
-        F.when(F.col("kind") != "weak", F.col("kind"))
+        F.when((F.col("kind") == "assign") & (F.length(F.regexp_extract("match", ASSIGN, 2)) < LEAST_VALUE), "secret")
+        .when(F.col("kind") != "weak", F.col("kind"))
         .when(F.col("match").rlike(rf"(?i)^(?:{IDENTIFIER})[^A-Za-z0-9]"), "identifier")
         .when(F.col("match").rlike(rf"(?i)^(?:{SHORT_SECRET})[^A-Za-z0-9]"), "secret")
         .otherwise("endpoint").alias("kind"),
     )
-    valid = F.col("match").isNull() | (F.col("kind") != "assign") | (F.length(F.regexp_extract("match", ASSIGN, 2)) >= LEAST_VALUE)
     # The interval join: a window over the positions within the scope, linear in the number of parts.
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
-    here = lambda *kinds: F.coalesce(F.max(F.col("kind").isin(*kinds) & F.col("valid")).over(near), F.lit(False))
+    here = lambda *kinds: F.coalesce(F.max(F.col("kind").isin(*kinds)).over(near), F.lit(False))
     names, secrets = here("identifier", "access"), here("secret", "assign", "hex")
-    linked = placed.withColumn("valid", valid).withColumn("names", names).withColumn("secrets", secrets)
-    reported = F.col("match").isNotNull() & F.col("valid") & (
+    linked = placed.withColumn("names", names).withColumn("secrets", secrets)
+    reported = F.col("match").isNotNull() & (
         F.col("kind").isin(*BASE_KINDS)
         | ((F.col("kind") == "identifier") & F.col("secrets"))
         | ((F.col("kind") == "secret") & F.col("names"))

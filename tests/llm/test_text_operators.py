@@ -42,7 +42,20 @@ def test_weak_credential_parts_need_their_counterparts(spark):
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in credentials.credential_spans(docs).collect()}
     assert found[1] == found[4] == found[5] == []
     assert found[2] == [("identifier", 2, 13), ("secret", 15, 25), ("endpoint", 29, 49)]
-    assert found[3] == [("access", 24, 40), ("hex", 41, 73)]
+    assert found[3] == [("secret", 0, 12), ("access", 24, 40), ("hex", 41, 73)]
+
+
+def test_named_keys_and_short_passwords_are_linked(spark):
+    # Made-up credentials.
+    docs = spark.createDataFrame([
+        (1, "AKIA" + "B" * 16 + "\naws_secret_access_key = abc/def+ghi"), (2, "user=anna password=ab12 host=db.example"),
+        (3, "password=ab12"), (4, "login: anna, secret_key=abcd"),
+    ], "doc_id long, text string")
+    found = {r.doc_id: sorted((s.start, s.end, s.kind) for s in r.spans) for r in credentials.credential_spans(docs).collect()}
+    assert found[1] == [(0, 20, "access"), (25, 56, "secret")]
+    assert found[2] == [(0, 9, "identifier"), (10, 23, "secret"), (24, 39, "endpoint")]
+    assert found[3] == []
+    assert found[4] == [(0, 11, "identifier"), (13, 28, "secret")]
 
 
 def test_targets_stop_at_three_times_the_source(spark):
