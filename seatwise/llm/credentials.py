@@ -2,8 +2,8 @@
 
 Three kinds are reported wherever they occur: assignments of a password or key, access identifiers and
 long hexadecimal strings. A user name, a short password or an address says little alone. These weak
-parts are joined by position within a scope of ``SCOPE`` characters and reported only if the parts that
-complete them are there. Everything runs as DataFrame expressions; positions count code points.
+parts are joined by position and reported only if the parts that complete them are there, with at most
+``SCOPE`` characters from the end of one to the start of the other. Everything runs as DataFrame expressions; positions count code points.
 """
 
 from __future__ import annotations
@@ -62,9 +62,16 @@ def credential_spans(docs: DataFrame) -> DataFrame:
         .when(F.col("match").rlike(rf"(?i)^(?:{SHORT_SECRET})[^A-Za-z0-9]"), "secret")
         .otherwise("endpoint").alias("kind"),
     )
-    # The interval join: a window over the positions within the scope, linear in the number of parts.
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
-    here = lambda *kinds: F.coalesce(F.max(F.col("kind").isin(*kinds)).over(near), F.lit(False))
+    # The interval join, linear in the number of parts: of those that start before a part the one that ends last
+    # is nearest, of those that start after it the first.
+    before, after = (Window.partitionBy("row").orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                     for o in (F.asc("start"), F.desc("start")))
+
+    def here(*kinds: str) -> Column:
+        of_kind = lambda position: F.when(F.col("kind").isin(*kinds), F.col(position))
+        return F.coalesce(F.max(of_kind("end")).over(before) >= F.col("start") - SCOPE, F.lit(False)) | F.coalesce(
+            F.min(of_kind("start")).over(after) <= F.col("end") + SCOPE, F.lit(False))
+
     names, secrets = here("identifier", "access"), here("secret", "assign", "hex")
     linked = placed.withColumn("names", names).withColumn("secrets", secrets)
     reported = F.col("match").isNotNull() & (

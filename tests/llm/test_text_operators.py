@@ -58,6 +58,17 @@ def test_named_keys_and_short_passwords_are_linked(spark):
     assert found[4] == [(0, 11, "identifier"), (13, 28, "secret")]
 
 
+def test_long_values_do_not_use_up_the_scope(spark):
+    # Made-up credentials.
+    token = "token=" + "Ab1" * 300
+    docs = spark.createDataFrame([
+        (1, f"{token}\nuser=anna"), (2, f"user=anna\n{token}"), (3, f"{token}{' ' * 201}user=anna"),
+        (4, f"{token} pwd=ab12\nuser=anna"),
+    ], "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in credentials.credential_spans(docs).collect()}
+    assert found == {1: ["assign", "identifier"], 2: ["identifier", "assign"], 3: ["assign"], 4: ["assign", "secret", "identifier"]}
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([(1, "a", 10), (2, "b", 500), (3, None, 490), (4, "c", 0)], "doc_id long, source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
