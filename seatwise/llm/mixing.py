@@ -3,9 +3,10 @@
 Each source is to contribute a target number of words. A document is first taken as many whole times as
 its source needs of every document. The rest of the target is a sample without replacement: documents
 are ranked by their random odds divided by the odds of their inclusion probability, and taken in that
-order until the next one is too long. What is then missing is less than a document; the first ``CLOSING``
-documents in rank order that fit are tried from the longest on to close it. The random numbers are
-hashes of doc_id, so a rerun takes the same documents.
+order until the next one is too long. What is then missing is less than that document; the first ``CLOSING``
+documents in rank order that fit are tried from the longest on to close it. As long as documents are left
+that fit what is still missing, they are gone through in the same way. The random numbers are hashes of
+doc_id, so a rerun takes the same documents.
 
 Ranks are cut by a histogram of words over ``BINS`` ranges of the rank, so no source is ever sorted as a
 whole; only the documents of the range in which the target is met are ordered one by one.
@@ -78,16 +79,38 @@ class Mix:
             .withColumn("share", ratio - F.col("whole")).withColumn("room", F.col("share") * F.col("source_size"))
             .drop("source")
         )
-        ranked = self._ranked(_named(sizes), sources)
-        bins = ranked.groupBy("_source", "bin").agg(F.sum("size").alias("words"))
+        self.sources = stored(sources.join(self._cuts(self._ranked(_named(sizes), sources)), "_source", "left"))
+        ranked = self._ranked(_named(sizes), self.sources)
+        columns = ["_source", "doc_id", "size", "rank", "bin"]
+        found = stored(self._singles(ranked))
+        taken = found
+        gaps = self.sources.where("cut is not null").select("_source", (F.col("room") - F.col("before")).alias("room"))
+        left = ranked.where("bin >= cut").select(columns)
+        while True:
+            words = found.groupBy("_source").agg(F.sum("size").alias("words"))
+            gaps = stored(gaps.join(words, "_source", "left").select(
+                "_source", (F.col("room") - F.coalesce("words", F.lit(0))).alias("room")))
+            same = (left._source == found._source) & left.doc_id.eqNullSafe(found.doc_id)
+            fitting = stored(left.join(found, same, "left_anti").join(gaps, "_source").where("size > 0 and size <= room"))
+            if fitting.isEmpty():
+                break
+            cut = fitting.join(self._cuts(fitting), "_source", "left")
+            below = cut.where("cut is null or bin < cut").select("_source", "doc_id", "size")
+            found = stored(below.unionByName(self._singles(cut)))
+            taken = taken.unionByName(found)
+            left = fitting.select(columns)
+        self.singles = stored(taken.select("_source", "doc_id").distinct())
+
+    @staticmethod
+    def _cuts(ranked: DataFrame) -> DataFrame:
+        """The range of ranks in which the documents of a source exceed its room, and the words before it."""
+        bins = ranked.groupBy("_source", "bin").agg(F.sum("size").alias("words"), F.first("room").alias("room"))
         upto = F.sum("words").over(Window.partitionBy("_source").orderBy("bin"))
-        cuts = (
-            bins.withColumn("upto", upto).join(sources.select("_source", "room"), "_source").where("upto > room")
+        return (
+            bins.withColumn("upto", upto).where("upto > room")
             .groupBy("_source").agg(F.min(F.struct("bin", (F.col("upto") - F.col("words")).alias("before"))).alias("cut"))
             .select("_source", F.col("cut.bin").alias("cut"), "cut.before")
         )
-        self.sources = stored(sources.join(cuts, "_source", "left"))
-        self.singles = stored(self._singles(self._ranked(_named(sizes), self.sources)))
 
     @staticmethod
     def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -110,19 +133,19 @@ class Mix:
             left.join(gaps, "_source").where("size > 0 and size <= gap")
             .withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= CLOSING)
         )
-        start = F.expr("struct(0L as words, cast(array() as array<bigint>) as ids)")
+        start = F.expr("struct(0L as words, cast(array() as array<struct<size:bigint,nth:int,doc_id:bigint>>) as docs)")
         closing = fitting.groupBy("_source").agg(
             F.max("gap").alias("gap"), F.sort_array(F.collect_list(F.struct("size", "nth", "doc_id")), asc=False).alias("tried")
         ).select("_source", F.explode(F.aggregate("tried", start, lambda taken, doc: F.when(
             taken["words"] + doc["size"] <= F.col("gap"),
-            F.struct((taken["words"] + doc["size"]).alias("words"), F.array_append(taken["ids"], doc["doc_id"]).alias("ids")),
-        ).otherwise(taken), lambda taken: taken["ids"])).alias("doc_id"))
-        return taken.select("_source", "doc_id").unionByName(closing.select("_source", "doc_id")).distinct()
+            F.struct((taken["words"] + doc["size"]).alias("words"), F.array_append(taken["docs"], doc).alias("docs")),
+        ).otherwise(taken), lambda taken: taken["docs"])).alias("doc")).select("_source", "doc.doc_id", "doc.size")
+        return taken.select("_source", "doc_id", "size").unionByName(closing)
 
     def copies(self, docs: DataFrame) -> DataFrame:
         """``docs`` with source_size, target and copies: how often the mix takes each row.
 
-        The tables joined here have one row per source and a few documents per source.
+        The tables joined here have one row per source and the documents decided one by one.
         """
         rows = self._ranked(_named(docs), self.sources.select("_source", "source_size", "target", "whole", "share", "cut"))
         singles = self.singles.withColumn("_single", F.lit(1))

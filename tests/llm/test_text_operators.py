@@ -86,6 +86,14 @@ def test_mix_meets_targets_and_repeats(spark):
         assert all(0 <= r.copies <= 3 for r in mine)
 
 
+def test_many_short_documents_replace_one_that_is_too_long(spark):
+    rows = [(i, "long" if i % 2 else "short", 200_000 if i % 200 == 1 else 400) for i in range(4000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mine = mixing.Mix(sizes, weights=(1.5, 4.0)).copies(sizes).where("source = 'long'").collect()
+    missing = mine[0].target - sum(r.copies * r.size for r in mine)
+    assert 0 <= missing < 400 or all(r.copies for r in mine if r.size <= missing)
+
+
 def test_mixing_empty_and_wordless_tables(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", None)], "doc_id long, text string, source string")
     assert mixing.mixed_documents(docs).count() == 0
