@@ -25,7 +25,8 @@ class TokenEncoder(dict):
     """Encodes texts piece by piece and remembers the ids of each piece.
 
     A text is cut before every single space between other characters, where no token can span, so the
-    pieces' ids joined are those of the whole text. Special tokens written out in a text are ordinary text.
+    pieces' ids joined are those of the whole text. A text in which an added token is written out, such as an
+    end mark, is encoded as a whole, since cuts and remembered words could break that token.
     Most pieces are one word of Latin letters. Those go straight to the tokenizer's model, in the characters
     that its normaliser and pre-tokenizer make of the letters one by one.
     """
@@ -39,7 +40,7 @@ class TokenEncoder(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.letters = {ord(c): self._prepared(c) for c in map(chr, range(32, 256)) if re.match(rf"[ {self._LETTERS}]", c)}
 
@@ -69,6 +70,8 @@ class TokenEncoder(dict):
     def ids(self, text: str | None) -> bytes:
         """Ids of a text; NULL counts as empty."""
         text = text or ""
+        if any(token in text for token in self.added):
+            return self._whole(text)
         if "\0" not in text:
             try:
                 return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))

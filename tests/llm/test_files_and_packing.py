@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from seatwise.llm import packing, rans, token_files, warc
 from seatwise.llm.shared import shared_folder
@@ -11,13 +12,14 @@ from seatwise.llm.tokens import ID, TokenEncoder, tokenizer_definition
 
 # Made-up texts with uneven white space, written-out special tokens, combining marks and a very long one.
 PARTS = [" ", " ", "a", "B", "é", "1", ".", "'s", "\n", "\t", "_", "ß", "́", "中", "!", "<|endoftext|>", "\x1f", "\0", "Σ"]
-TEXTS = [None, "", " ", "It's here.\n", "word " * 30_000] + [
+TEXTS = [None, "", " ", "It's here.\n", "word " * 30_000, "end <|endoftext|> next"] + [
     "".join(random.Random(i).choices(PARTS, k=i % 40)) for i in range(2000)]
 
 
 def _ids(name):
-    encoder = TokenEncoder(tokenizer_definition(name))
-    return encoder, [np.array(encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, ID) for t in TEXTS]
+    definition = tokenizer_definition(name)
+    plain = Tokenizer.from_str(definition)
+    return TokenEncoder(definition), [np.array(plain.encode(t or "", add_special_tokens=False).ids, ID) for t in TEXTS]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
