@@ -52,11 +52,37 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body without its chunked transfer coding."""
+    parts, at = [], 0
+    while found := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[found.end():found.end() + size])
+        at = found.end() + size + 2
+    raise ValueError("chunked payload without an end")
+
+
+def _matches(digest: str, payload: bytes) -> bool:
+    """Whether a labelled digest, in base 32 or hexadecimal, is that of the payload; unknown algorithms pass."""
+    name, _, value = digest.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(name, payload).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(found).decode().rstrip("="), found.hex().upper())
+
+
 def parse_record(record: bytes) -> dict:
-    """Fields of a record; ValueError if headers, lengths or the digest are not as they should be."""
+    """Fields of a record of any type; ValueError if headers, lengths or the digest are not as they should be.
+
+    The payload is the HTTP body without transfer coding, or the whole block where it is not HTTP. A revisit
+    has none; its length is that of the HTTP headers, if they name one.
+    """
     head, found, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
-    fields = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
+    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not found or version not in ("WARC/1.0", "WARC/1.1"):
         raise ValueError("not a WARC record")
     missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - fields.keys()
@@ -65,23 +91,39 @@ def parse_record(record: bytes) -> dict:
     length = int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"block of {fields['warc-record-id']} is not {length} bytes long")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(re.search(rb"(?im)^Content-Length: *(\d+)", http)[1])
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    if fields["warc-type"] == "response" and (size != len(payload) or digest != payload_digest(payload)):
-        raise ValueError(f"payload of {fields['warc-record-id']} does not match its length or digest")
+    http, payload = b"", rest[:length]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    named = re.search(rb"(?im)^Content-Length:[ \t]*(\d+)", http)
+    size, digest = int(named[1]) if named else None, fields.get("warc-payload-digest")
+    if fields["warc-type"] == "revisit":
+        payload = None
+    elif "warc-truncated" not in fields:
+        stored_body = payload
+        if re.search(rb"(?im)^Transfer-Encoding:.*\bchunked\b", http):
+            payload, size = _unchunked(payload), None
+        # Some writers take the digest before the transfer coding is removed.
+        if size not in (None, len(payload)) or digest and not (_matches(digest, payload) or _matches(digest, stored_body)):
+            raise ValueError(f"payload of {fields['warc-record-id']} does not match its length or digest")
     number = lambda name: int(m[1]) if (m := re.search(rf"<{RECORD_ID}(-?\d+)>", fields.get(name, ""))) else None
-    return {"page_id": number("warc-record-id"), "payload_bytes": size, "payload_digest": digest,
+    return {"page_id": number("warc-record-id"), "payload_bytes": size if payload is None else len(payload),
+            "payload_digest": digest and digest.removeprefix("sha1:"),
             "record_type": fields["warc-type"], "refers_to": number("warc-refers-to"), "url": fields.get("warc-target-uri"),
-            "payload": payload if fields["warc-type"] == "response" else None}
+            "payload": payload}
 
 
 def read_archive(content: bytes) -> Iterator[dict]:
-    """Records of a .warc.zst file: the dictionary from the leading frame, then one record from each frame."""
+    """Records of a .warc.zst file: the dictionary from the leading frame, then one record from each frame.
+
+    The dictionary may itself be compressed.
+    """
     magic, size = struct.unpack_from("<II", content) if len(content) >= 8 else (0, 0)
     if magic != DICTIONARY_FRAME or len(content) < 8 + size:
         raise ValueError("archive without a leading dictionary frame")
-    decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content[8:8 + size]))
+    dictionary = content[8:8 + size]
+    if dictionary.startswith(zstandard.FRAME_HEADER):
+        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+    decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     rest = memoryview(content)[8 + size:]
     while rest:
         magic, size = struct.unpack_from("<II", rest) if len(rest) >= 8 else (0, 0)

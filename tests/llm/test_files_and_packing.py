@@ -1,9 +1,11 @@
 import os
 import random
+import struct
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from seatwise.llm import packing, rans, token_files, warc
@@ -96,3 +98,26 @@ def test_archive_with_wrong_length_is_refused():
     for bad in (record[:-1], record.replace(b"text\r\n", b"texts\r\n"), record.replace(b"text\r\n", b"test\r\n"), b"HTTP" + record):
         with pytest.raises(ValueError):
             warc.parse_record(bad)
+
+
+def test_records_of_other_writers_are_read():
+    def record(kind, content_type, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", "WARC-Date: 2020-01-01T00:00:00Z",
+                f"Content-Type: {content_type}", f"Content-Length: {len(block)}", *more]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    # Made-up records.
+    http = "application/http; msgtype="
+    records = [
+        record("warcinfo", "application/warc-fields", b"software: test\r\n"),
+        record("request", http + "request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        record("response", http + "response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nabc\r\n2\r\nde\r\n0\r\n\r\n",
+               f"WARC-Payload-Digest: sha1:{warc.payload_digest(b'abcde')}"),
+        record("revisit", http + "response", b"HTTP/1.1 304 Not Modified\r\n\r\n"),
+    ]
+    dictionary = b"".join(records)
+    packed = zstandard.ZstdCompressor().compress(dictionary)
+    encoder = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    content = struct.pack("<II", warc.DICTIONARY_FRAME, len(packed)) + packed + b"".join(map(encoder.compress, records))
+    found = [(r["record_type"], r["payload_bytes"], r["payload"]) for r in warc.read_archive(content)]
+    assert found == [("warcinfo", 16, b"software: test\r\n"), ("request", 0, b""), ("response", 5, b"abcde"), ("revisit", None, None)]
