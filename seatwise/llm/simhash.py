@@ -103,13 +103,15 @@ def _connect(members: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.n
 def _posting_links(members: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links of one posting list; a long one is first divided by each further byte.
 
-    Its members share three bytes, and linked ones share at least one more, so none is missed.
+    Its members share three bytes, and linked ones share at least one more, so none is missed. If all members
+    share more than three, linked ones need not agree in any other byte, and the list stays whole.
     """
-    if members.size <= LARGE:
+    columns = members.view(np.uint8).reshape(-1, 8)
+    varying = np.flatnonzero((columns != columns[0]).any(axis=0))
+    if members.size <= LARGE or varying.size < 5:
         yield from _connect(members, reach)
         return
-    columns = members.view(np.uint8).reshape(-1, 8)
-    for position in np.flatnonzero((columns != columns[0]).any(axis=0)):
+    for position in varying:
         order = np.argsort(columns[:, position], kind="stable")
         for part in np.split(members[order], np.flatnonzero(np.diff(columns[order, position])) + 1):
             yield from _connect(part, reach)

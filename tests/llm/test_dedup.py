@@ -91,3 +91,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 140)}
+
+
+def test_long_posting_list_with_four_equal_bytes_keeps_its_links():
+    rng = np.random.default_rng(3)
+    pair = np.array([0, 0x01010101], np.uint64)
+    others = np.unique(rng.integers(0, 1 << 32, simhash.LARGE + 100, np.uint64))
+    others = others[(np.bitwise_count(others[:, None] ^ pair) > 4).all(axis=1)]
+    members = np.r_[pair, others] | np.uint64(0xABCDEF12 << 32)
+    links = {frozenset(p) for a, b in simhash._posting_links(members, 4) for p in zip(a.tolist(), b.tolist())}
+    assert members.size > simhash.LARGE and frozenset(members[:2].tolist()) in links
