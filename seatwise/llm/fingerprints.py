@@ -1,9 +1,8 @@
-"""Document fingerprints that estimate how much of one text another contains.
+"""Document fingerprints that tell how much of one text another contains.
 
-A text's fingerprint keeps every hash of five-word shingles below a fixed fraction of the hash range,
-so it grows with the text: a short passage can be found within a very long document, and the fingerprint
-of joined documents is the union of theirs. The smallest hash is kept too, so that no text has an empty
-fingerprint. Everything runs as DataFrame expressions.
+A text's fingerprint keeps the hashes of all its five-word shingles, so it grows with the text: a short
+passage can be found within a very long document, short texts are compared as exactly as long ones, and
+the fingerprint of joined documents is the union of theirs. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,41 +13,33 @@ from pyspark.sql import functions as F
 from seatwise.llm.shared import stored
 
 SHINGLE_WORDS = 5
-FRACTION = 16
 
 
-def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, fraction: int = FRACTION) -> Column:
-    """Sorted distinct shingle hashes in the lowest 1/``fraction`` of the range, and the smallest one.
+def sketch(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """Sorted distinct shingle hashes.
 
     Words are separated by ASCII white space; fewer than ``shingle_words`` words make one shingle. NULL
     counts as empty, and all texts without words have the same fingerprint.
     """
-    limit = -(1 << 63) + (1 << 64) // fraction
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), lambda w: w != "")
 
     def shingles(hashes: Column) -> Column:
         last = F.greatest(F.size(hashes) - (shingle_words - 1), F.lit(1))
         return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(hashes, i, shingle_words)))
 
-    def lowest(found: Column) -> Column:
-        kept = F.concat(F.filter(found, lambda h: h < limit), F.array(F.array_min(found)))
-        return F.array_sort(F.array_distinct(kept))
-
     # A one-element array binds a value to a name, so that it is computed once.
     hashed = F.array(F.transform(words, lambda w: F.xxhash64(w)))
-    return F.transform(F.transform(hashed, shingles), lowest)[0]
+    return F.sort_array(F.array_distinct(F.transform(hashed, shingles)[0]))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the smaller text's shingles that the larger one holds, from 0 to 1."""
+    """Share of the smaller text's shingles that the larger one holds, from 0 to 1."""
     return F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b))
 
 
-def merged(a: Column, b: Column, fraction: int = FRACTION) -> Column:
+def merged(a: Column, b: Column) -> Column:
     """Fingerprint of two documents taken together."""
-    both = F.array_union(a, b)
-    limit = -(1 << 63) + (1 << 64) // fraction
-    return F.array_sort(F.filter(both, lambda h: (h < limit) | (h == F.array_min(both))))
+    return F.sort_array(F.array_union(a, b))
 
 
 def as_text(found: Column) -> Column:
@@ -80,30 +71,22 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     A document without an id has no next one: its edited copy only loses the quarter.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = stored(docs.select(
-        "doc_id", F.xxhash64("text").alias("version"), F.length("text").alias("n_chars"), sketch(F.col("text")).alias("sketch")
-    ))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    ids = prints.where("doc_id is not null").groupBy("doc_id").agg(F.max(quarter).alias("quarter"))
-    order = stored(following(ids, "doc_id")).select(
-        F.col("doc_id").alias("before"), "quarter", F.col("next_doc_id").alias("doc_id")
-    )
-    # Both joins below need the same rows by doc_id, so the texts are shuffled once.
-    named, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null").withColumn("head", F.lit(""))
-    heads = named.join(order, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(
-        F.min(F.expr("substring(text, 1, quarter)")).alias("head")
+    named, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    order = stored(following(named.select("doc_id").distinct(), "doc_id")).select(
+        F.col("doc_id").alias("before"), F.col("next_doc_id").alias("doc_id")
     )
-    kept = F.length("text") - F.floor(F.length("text") / 4).cast("int")
-    edited = named.join(heads, "doc_id").unionByName(nameless).select(
-        "doc_id", F.xxhash64("text").alias("version"),
-        F.concat(F.substring("text", F.lit(1), kept),
-                 F.substring("head", F.lit(1), F.length("text") - kept)).alias("edited"),
-    ).select("doc_id", "version", F.sha2("edited", 256).alias("edited_sha256"), sketch(F.col("edited")).alias("edited_sketch"))
-    after = prints.join(order, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(F.min("sketch").alias("next_sketch"))
-    own = prints.dropDuplicates(["doc_id", "version"])
-    same = edited.doc_id.eqNullSafe(own.doc_id) & (edited.version == own.version)
+    # Fingerprints are larger than texts, so texts are joined and fingerprints made last.
+    after = named.join(order, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(F.min("text").alias("next"))
+    pairs = named.join(after, "doc_id").unionByName(nameless.withColumn("next", F.lit(None).cast("string")))
+    cut = F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut),
+                      F.substring(F.coalesce("next", F.lit("")), F.lit(1), cut))
     return (
-        edited.join(own, same).drop(own.doc_id).drop("version").join(after, "doc_id", "left")
+        pairs.withColumn("edited", edited).select(
+            "doc_id", F.length("text").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+            sketch(F.col("text")).alias("sketch"), sketch(F.col("edited")).alias("edited_sketch"),
+            F.when(F.col("next").isNotNull(), sketch(F.col("next"))).alias("next_sketch"),
+        )
         .withColumn("near_edited", containment(F.col("sketch"), F.col("edited_sketch")))
         .withColumn("near_next", containment(F.col("sketch"), F.col("next_sketch")))
     )

@@ -22,6 +22,21 @@ def test_edited_copies_and_likeness(spark):
     assert found[7].near_edited == 1
 
 
+def test_short_texts_are_compared_exactly(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(12 + i)) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    for r in fingerprints.edit_likeness(docs).collect():
+        text, after = texts[r.doc_id], texts[(r.doc_id + 1) % len(texts)]
+        cut = len(text) // 4
+        a, b = shingles(text), shingles(text[:len(text) - cut] + after[:cut])
+        assert r.near_edited == pytest.approx(len(a & b) / min(len(a), len(b)))
+
+
 def test_merged_fingerprint_is_that_of_the_union(spark):
     from pyspark.sql import functions as F
 
