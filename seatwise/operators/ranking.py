@@ -100,7 +100,7 @@ def row_number_in_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[Co
     )
 
 
-def previous_per_key(df: DataFrame, key: str, order: str, values: Sequence[str], block: int,
+def previous_per_key(df: DataFrame, key: str | Sequence[str], order: str, values: Sequence[str], block: int,
                      prefix: str = "prev_") -> DataFrame:
     """Add ``<prefix><value>`` columns holding the values of the preceding row of the same key by ``order``.
 
@@ -110,15 +110,16 @@ def previous_per_key(df: DataFrame, key: str, order: str, values: Sequence[str],
     block, found by a ``lag`` over one summary row per block.  ``<prefix>found``
     tells whether any preceding row exists.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     b = df.withColumn("_blk", F.floor(F.col(order) / block))
-    inside = Window.partitionBy(key, "_blk").orderBy(order)
+    inside = Window.partitionBy(*keys, "_blk").orderBy(order)
     for v in values:
         b = b.withColumn(f"_in_{v}", F.lag(v).over(inside))
     b = b.withColumn("_in_found", F.lag(order).over(inside).isNotNull())
-    last = b.groupBy(key, "_blk").agg(F.max_by(F.struct(*values), order).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_blk")
-    last = last.withColumn("_prev_last", F.lag("_last").over(across)).select(key, "_blk", "_prev_last")
-    j = b.join(last, [key, "_blk"])
+    last = b.groupBy(*keys, "_blk").agg(F.max_by(F.struct(*values), order).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_blk")
+    last = last.withColumn("_prev_last", F.lag("_last").over(across)).select(*keys, "_blk", "_prev_last")
+    j = b.join(last, [*keys, "_blk"])
     for v in values:
         j = j.withColumn(f"{prefix}{v}", F.when(F.col("_in_found"), F.col(f"_in_{v}")).otherwise(F.col(f"_prev_last.{v}")))
     j = j.withColumn(f"{prefix}found", F.col("_in_found") | F.col("_prev_last").isNotNull())

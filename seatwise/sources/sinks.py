@@ -1,46 +1,25 @@
-"""Writing job results.
+"""What jobs return, and steps computed once for several consumers.
 
 A bulk job returns a ``JobOutput``: the outcome rows it reports plus every
-table it changed (full new versions) and every log it appends to.  Parquet has
-no multi-table transactions, so ``publish`` writes all of them under a fresh
-run directory and creates the ``_PUBLISHED`` marker only after the last table
-is complete; readers take the newest published run.  A run's ``tables``
-folder has the snapshot layout (``<table>.parquet``), so the next job can
-read it with ``Snapshot(spark, f"{run_dir}/tables")``.  A failed or interrupted
-run leaves no marker and is never read, and rerunning writes a new directory.
+table it changed (full new versions) and the new rows of every table it
+appends to. ``seatwise.sources.history`` writes them as the next snapshot.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-MARKER = "_PUBLISHED"
-
 
 @dataclass
 class JobOutput:
+    """``shared`` names frames that several of the tables are built from, for a writer to compute once."""
+
     result: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     appends: dict[str, DataFrame] = field(default_factory=dict)
-
-
-def publish(output: JobOutput, root: str, run_id: str | None = None) -> str:
-    """Write the outcome, changed tables and log appends of one run; return the run directory."""
-    run_id = run_id or uuid.uuid4().hex
-    run_dir = f"{root.rstrip('/')}/run={run_id}"
-    output.result.write.mode("errorifexists").parquet(f"{run_dir}/outcomes")
-    for name, df in output.tables.items():
-        df.write.mode("errorifexists").parquet(f"{run_dir}/tables/{name}.parquet")
-    for name, df in output.appends.items():
-        df.write.mode("errorifexists").parquet(f"{run_dir}/appends/{name}.parquet")
-    spark = output.result.sparkSession
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("errorifexists").parquet(
-        f"{run_dir}/{MARKER}"
-    )
-    return run_dir
+    shared: list[DataFrame] = field(default_factory=list)
 
 
 def checkpoint_dir(spark, fallback: str | None = None) -> str:

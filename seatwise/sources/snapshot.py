@@ -33,6 +33,9 @@ class Snapshot:
             self._frames[name] = reader.parquet(f"{self.path.rstrip('/')}/{name}.parquet")
         return self._frames[name]
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._frames or (self.path is not None and name in SCHEMAS)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

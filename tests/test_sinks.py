@@ -1,25 +1,46 @@
-import os
+import pytest
 
 from seatwise import Snapshot
 from seatwise.plans import upkeep
-from seatwise.sources.sinks import MARKER, publish
+from seatwise.plans.quality import load_snapshot
+from seatwise.sources.history import History
+from seatwise.sources.sinks import JobOutput
 
 
-def test_publish_writes_every_table_then_the_marker(spark, sf001, scratch_dir):
-    out = upkeep.expire_reservations(Snapshot(spark, sf001))
-    run_dir = publish(out, os.path.join(scratch_dir, "runs"), run_id="first")
-    assert os.path.isdir(os.path.join(run_dir, MARKER))
-    for name in out.tables:
-        assert spark.read.parquet(os.path.join(run_dir, "tables", f"{name}.parquet")).count() == out.tables[name].count()
-    assert spark.read.parquet(os.path.join(run_dir, "outcomes")).count() == out.result.count()
+def test_published_tables_are_the_next_snapshot(spark, sf001, scratch_dir):
+    db = Snapshot(spark, sf001)
+    history = History(db, scratch_dir)
+    assert history.newest() is None and history.snapshot().trips.count() == db.trips.count()
+    out = upkeep.expire_reservations(db)
+    after = history.publish("expiry", out, outcomes="expiries")
+    for name, table in out.tables.items():
+        assert sorted(after.table(name).collect()) == sorted(table.collect())
+    assert after.table("expiries").count() == out.result.count() > 0
+    assert upkeep.expire_reservations(after).result.count() == 0
+    assert history.newest("expiry").number == 0 and history.newest("other") is None
 
 
-def test_typed_snapshot_round_trip(spark, sf001, scratch_dir):
-    from seatwise.plans.quality import load_snapshot
+def test_appended_rows_join_the_stored_ones(spark, sf001, scratch_dir):
+    db = Snapshot(spark, sf001)
+    history, new = History(db, scratch_dir), db.payments.limit(3)
+    for step in range(2):
+        history.publish("pay", JobOutput(new, appends={"payments": new, "logs": new}), step)
+    assert history.snapshot().payments.count() == db.payments.count() + 6
+    assert history.snapshot().table("logs").count() == 6
+    assert history.newest("pay").step == 1 and history.snapshot(before="pay").payments.count() == db.payments.count()
+
+
+def test_interrupted_run_is_never_read(spark, sf001, scratch_dir):
+    db = Snapshot(spark, sf001)
+    history = History(db, scratch_dir)
+    broken = db.trips.selectExpr("*", "raise_error('stopped') as x")
+    with pytest.raises(Exception, match="stopped"):
+        history.publish("a", JobOutput(db.trips, tables={"users": db.users.limit(1), "trips": broken}))
+    assert history.newest() is None and history.snapshot().users.count() == db.users.count()
 
+
+def test_typed_snapshot_round_trip(spark, sf001, scratch_dir):
     out = load_snapshot(Snapshot(spark, sf001))
-    run_dir = publish(out, os.path.join(scratch_dir, "typed"), run_id="t")
-    typed = Snapshot(spark, os.path.join(run_dir, "tables"))
+    typed = History(Snapshot(spark, sf001), scratch_dir).publish("load", out)
     for name in ("trips", "reservations", "users"):
-        back = typed.table(name)
-        assert sorted(back.collect()) == sorted(out.tables[name].collect())
+        assert sorted(typed.table(name).collect()) == sorted(out.tables[name].collect())
