@@ -97,8 +97,16 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables that every snapshot holds.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+SCHEMAS |= {
+    "delivery_results": _struct(
+        ("result_id", L), ("notification_id", L), ("poll_no", I), ("reported_at", TS), ("delivered", B), ("error_message", S),
+    ),
+    "cancellation_reasons": _struct(("reason_id", L), ("reason_text", S)),
+}
+
 # Declared column defaults of the ticketing schema: (table, column) -> value.
 # They replace NULL only, when the typed tables are materialised.
 DEFAULTS: dict[str, dict[str, object]] = {
