@@ -95,7 +95,8 @@ def expand_trip_seats(db: Snapshot, new_trips: DataFrame | None = None) -> DataF
     )
 
 
-def _seat_events(changes: DataFrame, include_frees: bool) -> DataFrame:
+def seat_events(changes: DataFrame, include_frees: bool = True) -> DataFrame:
+    """Events of a change feed that take a seat (new bookings) or free one (moves into Cancelled)."""
     occupy = changes.where(F.col("op") == "insert").select(
         F.col("after.trip_id").alias("trip_id"), F.col("after.seat_id").alias("seat_id"), "seq", "ts",
         F.lit(True).alias("occupies"),
@@ -113,7 +114,7 @@ def _seat_events(changes: DataFrame, include_frees: bool) -> DataFrame:
 
 def seat_state(changes: DataFrame, include_frees: bool = True) -> DataFrame:
     """Per (trip_id, seat_id) touched by the feed: the deciding (highest-seq) occupy or free event."""
-    ev = _seat_events(changes, include_frees)
+    ev = seat_events(changes, include_frees)
     return ev.groupBy("trip_id", "seat_id").agg(
         F.max_by(F.struct("occupies", "ts", "seq"), "seq").alias("_d")
     ).select("trip_id", "seat_id", F.col("_d.occupies").alias("occupies"), F.col("_d.ts").alias("ts"),
