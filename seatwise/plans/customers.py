@@ -247,29 +247,6 @@ def _paid_columns() -> list[Column]:
     ]
 
 
-USER_PAID_STATS_SQL = f"""
-WITH basis AS (
-  SELECT r.*, t.price, t.departure_date FROM reservations r LEFT JOIN trips t ON t.trip_id = r.trip_id
-  WHERE r.status <> 'Cancelled' AND r.payment_status = 'Paid'),
-pay AS (
-  SELECT b.user_id, p.amount FROM basis b JOIN payments p ON p.reservation_id = b.reservation_id AND p.status = 'Completed'),
-dtrips AS (SELECT DISTINCT user_id, trip_id, price, departure_date FROM basis)
-SELECT u.user_id,
-  CAST(CASE WHEN COALESCE((SELECT SUM(amount) FROM pay WHERE pay.user_id = u.user_id), 0) = 0
-       THEN COALESCE((SELECT SUM(price) FROM basis b WHERE b.user_id = u.user_id), 0)
-       ELSE (SELECT SUM(amount) FROM pay WHERE pay.user_id = u.user_id) END AS DECIMAL(18,2)) AS spend,
-  CAST(CASE WHEN (SELECT COUNT(*) FROM pay WHERE pay.user_id = u.user_id) > 0
-       THEN (SELECT {_mean_cents_sql('amount')} FROM pay WHERE pay.user_id = u.user_id)
-       ELSE COALESCE((SELECT {_mean_cents_sql('price')} FROM dtrips d WHERE d.user_id = u.user_id AND d.price IS NOT NULL), 0)
-       END AS DECIMAL(18,2)) AS average,
-  (SELECT COUNT(*) FROM dtrips d WHERE d.user_id = u.user_id) AS trips_all,
-  (SELECT COUNT(*) FROM dtrips d WHERE d.user_id = u.user_id AND d.departure_date >= DATE '2026-07-01') AS trips_future,
-  (SELECT COUNT(*) FROM dtrips d WHERE d.user_id = u.user_id AND d.departure_date < DATE '2026-07-01') AS trips_past,
-  (SELECT COUNT(*) FROM reservations r WHERE r.user_id = u.user_id AND r.status <> 'Cancelled') AS live_reservations
-FROM users u
-"""
-
-
 def user_stats_resolved(db: Snapshot, as_of=None) -> DataFrame:
     """The statistics as served: view figures, replaced by paid-basis ones when spend or average is zero."""
     view = user_stats(db, as_of).drop("full_name", "created_at")

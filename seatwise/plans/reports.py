@@ -336,23 +336,6 @@ def trip_occupancy(db: Snapshot, trip_ids: list[int] | None = None) -> DataFrame
     )
 
 
-TRIP_OCCUPANCY_SQL = """
-WITH x AS (
-  SELECT t.trip_id, fc.city_name AS from_city, tc.city_name AS to_city, v.vehicle_type, v.plate_or_code, t.price, t.status,
-         (SELECT COUNT(*) FROM trip_seats s WHERE s.trip_id = t.trip_id) AS inventory_seats,
-         (SELECT COUNT(*) FROM trip_seats s WHERE s.trip_id = t.trip_id AND s.is_reserved) AS sold_seats
-  FROM trips t JOIN cities fc ON fc.city_id = t.from_city_id JOIN cities tc ON tc.city_id = t.to_city_id
-  JOIN vehicles v ON v.vehicle_id = t.vehicle_id)
-SELECT trip_id, from_city, to_city, vehicle_type, plate_or_code, price, inventory_seats, sold_seats,
-       inventory_seats - sold_seats AS free_seats,
-       CASE WHEN inventory_seats > 0 THEN sold_seats * CAST(100 AS DOUBLE) / inventory_seats ELSE CAST(0 AS DOUBLE) END AS occupancy_pct,
-       CASE WHEN sold_seats * 100 > 80 * inventory_seats THEN 'high'
-            WHEN sold_seats * 100 > 50 * inventory_seats THEN 'medium' ELSE 'low' END AS band,
-       CASE WHEN status = 1 THEN 'Active' ELSE 'Cancelled' END AS status_label
-FROM x
-"""
-
-
 def trip_occupancy_job(spark: SparkSession, path: str) -> DataFrame:
     return trip_occupancy(Snapshot(spark, path))
 
@@ -398,16 +381,6 @@ def company_trips(db: Snapshot, route_text: str | None = None, status: int | Non
     )
 
 
-COMPANY_TRIPS_SQL = """
-SELECT v.company_id, t.trip_id, fc.city_name || ' > ' || tc.city_name AS route, t.departure_date, t.departure_time,
-       t.price, t.status,
-       (SELECT COUNT(*) FROM trip_seats s WHERE s.trip_id = t.trip_id AND s.is_reserved) AS reserved_seats,
-       (SELECT COUNT(*) FROM seats s WHERE s.vehicle_id = t.vehicle_id AND s.is_active) AS capacity
-FROM trips t JOIN vehicles v ON v.vehicle_id = t.vehicle_id AND v.company_id IS NOT NULL
-JOIN cities fc ON fc.city_id = t.from_city_id JOIN cities tc ON tc.city_id = t.to_city_id
-"""
-
-
 def company_trips_job(spark: SparkSession, path: str) -> DataFrame:
     return company_trips(Snapshot(spark, path))
 

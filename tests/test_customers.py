@@ -9,7 +9,6 @@ CASES = [
     ("user_total_spend", c.user_total_spend_job, c.USER_TOTAL_SPEND_SQL),
     ("user_trip_count", c.user_trip_count_job, c.USER_TRIP_COUNT_SQL),
     ("user_average_fare", c.user_average_fare_job, c.USER_AVERAGE_FARE_SQL),
-    ("user_paid_stats", c.user_paid_stats_job, c.USER_PAID_STATS_SQL),
     ("user_recent_trips", c.user_recent_trips_job, c.USER_RECENT_TRIPS_SQL),
     ("user_monthly_spend", c.user_monthly_spend_job, c.USER_MONTHLY_SPEND_SQL),
     ("reservation_buckets", c.reservation_buckets_job, c.RESERVATION_BUCKETS_SQL),

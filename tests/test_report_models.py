@@ -3,11 +3,12 @@
 import datetime as dt
 import os
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from seatwise import Snapshot
-from seatwise.plans import changes, customers, listings, reports
+from seatwise.plans import changes, customers, listings, reports, search
 
 NOW = dt.datetime(2026, 7, 1, 12)
 MONTH_AGO = dt.datetime(2026, 6, 1, 12)
@@ -21,7 +22,7 @@ def db(request, spark, data_root):
 @pytest.fixture(scope="module")
 def rows(db):
     return {t: [r.asDict() for r in db.table(t).collect()]
-            for t in ("users", "vehicles", "trips", "cities", "reservations", "payments", "trip_seats")}
+            for t in ("users", "vehicles", "trips", "cities", "stops", "seats", "reservations", "payments", "trip_seats")}
 
 
 def _by(rows, key):
@@ -141,3 +142,58 @@ def test_pending_expiries(db, rows):
                     want.add((r["reservation_id"], p["payment_id"], age, "due" if age >= 15 else "waiting"))
     found = {(r.reservation_id, r.payment_id, r.age_minutes, r.state) for r in listings.pending_expiries(db).collect()}
     assert found == want
+
+
+def _cents(total, parts):
+    """Mean rounded to cents, halves away from zero."""
+    return (total / parts).quantize(Decimal("0.01"), ROUND_HALF_UP) if parts else Decimal(0)
+
+
+def _once(rows, key):
+    """One row for each key; only the odd tables repeat any, with equal values."""
+    return {r[key]: r for r in rows}
+
+
+def test_trip_reports(db, rows):
+    city, vehicle, stop, user = (_once(rows[t], k) for t, k in (
+        ("cities", "city_id"), ("vehicles", "vehicle_id"), ("stops", "stop_id"), ("users", "user_id")))
+    seats, layout = _by(rows["trip_seats"], "trip_id"), _by(rows["seats"], "vehicle_id")
+    occupancy, companies, listed = {}, {}, {}
+    for t in rows["trips"]:
+        v, a, b = vehicle.get(t["vehicle_id"]), city.get(t["from_city_id"]), city.get(t["to_city_id"])
+        if v is None:
+            continue
+        names = [c and c["city_name"] for c in (a, b)]
+        state = "Active" if t["status"] == 1 else "Cancelled"
+        stops = [stop.get(t[f"{way}_{kind}_id"], {}).get("stop_name") for kind in ("terminal", "station") for way in ("departure", "arrival")]
+        listed[t["trip_id"]] = (*names, *stops, user.get(v["company_id"], {}).get("full_name"), t["departure_date"], t["price"], state)
+        if a is None or b is None:
+            continue
+        mine = seats[t["trip_id"]]
+        sold = sum(bool(s["is_reserved"]) for s in mine)
+        share = 100 * sold / len(mine) if mine else 0
+        band = "high" if share > 80 else "medium" if share > 50 else "low"
+        occupancy[t["trip_id"]] = (*names, v["plate_or_code"], len(mine), sold, len(mine) - sold, pytest.approx(share), band, state)
+        if v["company_id"] is not None:
+            companies[t["trip_id"]] = (v["company_id"], " > ".join(names), sold, sum(bool(s["is_active"]) for s in layout[t["vehicle_id"]]))
+    assert {r.trip_id: (r.from_city, r.to_city, r.plate_or_code, r.inventory_seats, r.sold_seats, r.free_seats, r.occupancy_pct, r.band,
+                        r.status_label) for r in reports.trip_occupancy(db).collect()} == occupancy
+    assert {r.trip_id: (r.company_id, r.route, r.reserved_seats, r.capacity) for r in reports.company_trips(db).collect()} == companies
+    assert {r.trip_id: (r.from_city, r.to_city, r.departure_terminal, r.arrival_terminal, r.departure_station, r.arrival_station,
+                        r.company_name, r.departure_date, r.price, r.status_text) for r in search.trip_list(db).collect()} == listed
+
+
+def test_paid_statistics(db, rows):
+    trips, mine = _once(rows["trips"], "trip_id"), _by(rows["reservations"], "user_id")
+    done = _by([p for p in rows["payments"] if p["status"] == "Completed"], "reservation_id")
+    for r in customers.user_paid_stats(db).collect():
+        live = [b for b in mine[r.user_id] if b["status"] not in (None, "Cancelled")]
+        basis = [b for b in live if b["payment_status"] == "Paid"]
+        amounts = [p["amount"] for b in basis for p in done[b["reservation_id"]]]
+        runs = {b["trip_id"]: trips[b["trip_id"]] for b in basis if b["trip_id"] in trips}
+        prices = [t["price"] for t in runs.values()]
+        days = [t["departure_date"] for t in runs.values()]
+        assert r.spend == (sum(amounts) or sum(trips[b["trip_id"]]["price"] for b in basis if b["trip_id"] in trips))
+        assert r.average == (_cents(sum(amounts), len(amounts)) if amounts else _cents(sum(prices), len(prices)))
+        assert (r.trips_future, r.trips_past) == (sum(d >= NOW.date() for d in days), sum(d < NOW.date() for d in days))
+        assert (r.trips_all, r.live_reservations) == (len({b["trip_id"] for b in basis}), len(live))

@@ -7,8 +7,6 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     ("daily_revenue", reports.daily_revenue_job, reports.DAILY_REVENUE_SQL),
-    ("trip_occupancy", reports.trip_occupancy_job, reports.TRIP_OCCUPANCY_SQL),
-    ("company_trips", reports.company_trips_job, reports.COMPANY_TRIPS_SQL),
     ("route_occupancy_daily", reports.route_occupancy_daily_job, reports.ROUTE_OCCUPANCY_DAILY_SQL),
     ("cancellation_reason_counts", reports.cancellation_reason_counts_job, reports.CANCELLATION_REASON_COUNTS_SQL),
 ]
