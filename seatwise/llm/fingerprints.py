@@ -1,101 +1,48 @@
 """Document fingerprints that tell how much of one text another contains.
 
-A text's fingerprint keeps the hashes of all its five-word shingles, so it grows with the text: a short
-passage can be found within a very long document, short texts are compared as exactly as long ones, and
-the fingerprint of joined documents is the union of theirs. Everything runs as DataFrame expressions.
+A fingerprint keeps the hashes of a text's 12-character shingles that lie below a fixed threshold, one in four. The
+same shingle is kept or left out in every text, so fingerprints of very unequal length can be compared, and that of
+joined documents is the union of theirs. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seatwise.llm.shared import stored
+SHINGLE_CHARS = 12
+#: Signed 64-bit hashes below this are kept: the lowest quarter.
+THRESHOLD = -(1 << 62)
 
-SHINGLE_WORDS = 5
 
+def _scaled(hashes: Column) -> Column:
+    # A one-element array binds a value to a name, so that it is computed once.
+    kept = F.array(F.filter(hashes, lambda h: h < THRESHOLD))
+    return F.transform(kept, lambda k: F.when(F.size(k) > 0, F.sort_array(F.array_distinct(k))).otherwise(F.array(F.array_min(hashes))))[0]
 
-def sketch(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """Sorted distinct shingle hashes.
-
-    Words are separated by ASCII white space; fewer than ``shingle_words`` words make one shingle. NULL
-    counts as empty, and all texts without words have the same fingerprint.
-    """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), lambda w: w != "")
 
-    def shingles(hashes: Column) -> Column:
-        last = F.greatest(F.size(hashes) - (shingle_words - 1), F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(hashes, i, shingle_words)))
+def sketch(text: Column) -> Column:
+    """Sorted distinct shingle hashes below the threshold, or the smallest hash where none is.
 
-    # A one-element array binds a value to a name, so that it is computed once.
-    hashed = F.array(F.transform(words, lambda w: F.xxhash64(w)))
-    return F.sort_array(F.array_distinct(F.transform(hashed, shingles)[0]))
+    So no fingerprint is empty, and equal texts have equal ones. A text of fewer than ``SHINGLE_CHARS`` characters is
+    one shingle; NULL counts as empty.
+    """
+    text = F.coalesce(text, F.lit(""))
+    shingles = F.when(F.length(text) < SHINGLE_CHARS, F.array(text)).otherwise(
+        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1)))
+    return F.transform(F.array(F.transform(shingles, lambda s: F.xxhash64(s))), _scaled)[0]
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Share of the smaller text's shingles that the larger one holds, from 0 to 1."""
+    """Estimated share of the smaller text's shingles that the larger one holds, from 0 to 1."""
     return F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b))
 
 
 def merged(a: Column, b: Column) -> Column:
     """Fingerprint of two documents taken together."""
-    return F.sort_array(F.array_union(a, b))
+    return F.transform(F.array(F.array_union(a, b)), _scaled)[0]
 
 
 def as_text(found: Column) -> Column:
     """A fingerprint as a string: sixteen hexadecimal digits for each hash."""
     return F.array_join(F.transform(found, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
-
-
-def following(ids: DataFrame, key: str) -> DataFrame:
-    """``ids`` (unique ``key``) with ``next_<key>``: the next larger key, after the largest the smallest.
-
-    Ranges of keys are ordered in parallel; only the first key of each range meets in one task.
-    """
-    parts = stored(ids.repartitionByRange(key).withColumn("_part", F.spark_partition_id()))
-    firsts = parts.groupBy("_part").agg(F.min(key).alias("_first"))
-    across = Window.orderBy("_part")
-    every = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = firsts.select("_part", F.coalesce(F.lead("_first").over(across), F.min("_first").over(every)).alias("_first"))
-    inside = Window.partitionBy("_part").orderBy(key)
-    return parts.join(F.broadcast(firsts), "_part").select(
-        *ids.columns, F.coalesce(F.lead(key).over(inside), F.col("_first")).alias(f"next_{key}")
-    )
-
-
-def edit_likeness(docs: DataFrame) -> DataFrame:
-    """How like each document's fingerprint is to that of an edited copy and of the next document.
-
-    The edited copy replaces the last quarter of the text by the start of the next document in doc_id
-    order. If a doc_id repeats, every row is compared, and its smallest text counts as the next one.
-    A document without an id has no next one: its edited copy only loses the quarter.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    named, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null")
-    order = stored(following(named.select("doc_id").distinct(), "doc_id")).select(
-        F.col("doc_id").alias("before"), F.col("next_doc_id").alias("doc_id")
-    )
-    # Fingerprints are larger than texts, so texts are joined and fingerprints made last.
-    after = named.join(order, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(F.min("text").alias("next"))
-    pairs = named.join(after, "doc_id").unionByName(nameless.withColumn("next", F.lit(None).cast("string")))
-    cut = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut),
-                      F.substring(F.coalesce("next", F.lit("")), F.lit(1), cut))
-    return (
-        pairs.withColumn("edited", edited).select(
-            "doc_id", F.length("text").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-            sketch(F.col("text")).alias("sketch"), sketch(F.col("edited")).alias("edited_sketch"),
-            F.when(F.col("next").isNotNull(), sketch(F.col("next"))).alias("next_sketch"),
-        )
-        .withColumn("near_edited", containment(F.col("sketch"), F.col("edited_sketch")))
-        .withColumn("near_next", containment(F.col("sketch"), F.col("next_sketch")))
-    )
-
-
-def edit_likeness_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of edited copies, with their likeness."""
-    found = edit_likeness(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return found.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", as_text(F.col("sketch")).alias("fingerprint"),
-        as_text(F.col("edited_sketch")).alias("edited_fingerprint"), "near_edited", "near_next",
-    )

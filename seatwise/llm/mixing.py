@@ -1,9 +1,10 @@
 """Mixing text sources to target shares by Pareto order sampling.
 
-Each source is to contribute a target number of words. A document is first taken as many whole times as
-its source needs of every document. The rest of the target is a sample without replacement: documents
-are ranked by their random odds divided by the odds of their inclusion probability, and taken in that
-order until the next one is too long. What is then missing is less than that document; the first ``CLOSING``
+Each source is to contribute a target number of words. Its long documents are to be taken more often than its short
+ones: how often grows with the fourth root of a document's size (rounded down to a power of two), up to a limit. A
+document is first taken the whole number of times that this makes certain. What remains is its inclusion probability
+in a sample without replacement, which fills the rest of the target: documents are ranked by their random odds
+divided by the odds of that probability, and taken in that order until the next one is too long. What is then missing is less than that document; the first ``CLOSING``
 documents in rank order that fit are tried from the longest on to close it. As long as documents are left
 that fit what is still missing, they are gone through in the same way. The random numbers are hashes of
 doc_id, so a rerun takes the same documents.
@@ -57,6 +58,39 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _favour(size: Column) -> Column:
+    """How much more often a document of this size is taken than one of a single word."""
+    return F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(size, F.lit(1)))) / 4)
+
+
+def _levels(sizes: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """``targets`` with ``level``, how often a source takes documents of one word, and ``room``, the words left to the sample.
+
+    The expected words of a source, ``level`` times the favour of each document up to ``most``, are its target. A source
+    has one row for each power of two here; the level is found by going through them from the longest documents on,
+    which are the first to reach the limit.
+    """
+    classes = sizes.groupBy("_source", _favour(F.col("size")).alias("favour")).agg(F.sum("size").alias("words")).join(targets, "_source")
+    source = Window.partitionBy("_source")
+    longer = source.orderBy(F.desc("favour")).rowsBetween(Window.unboundedPreceding, -1)
+    favoured = F.col("words") * F.col("favour")
+    level = F.try_divide(F.col("target") - most * F.coalesce(F.sum("words").over(longer), F.lit(0)),
+                         F.sum(favoured).over(source) - F.coalesce(F.sum(favoured).over(longer), F.lit(0.0)))
+    classes = classes.withColumn("level", level).withColumn(
+        "level", F.max(F.when(F.col("level") * F.col("favour") <= most * (1 + 1e-9), F.col("level"))).over(source))
+    rooms = classes.groupBy("_source").agg(
+        F.coalesce(F.max("level"), F.lit(0.0)).alias("level"),
+        F.floor(F.coalesce(F.sum(F.col("words") * _times(most)[1]), F.lit(0.0)) + 0.001).alias("room"))
+    return targets.join(rooms, "_source")
+
+
+def _times(most: int) -> tuple[Column, Column]:
+    """Certain copies of a document and the probability of one more."""
+    expected = F.coalesce(F.least(F.lit(float(most)), F.col("level") * F.col("favour")), F.lit(0.0))
+    whole = F.floor(expected + 1e-9)
+    return whole.cast("int"), F.greatest(expected - whole, F.lit(0.0))
+
+
 def _rank() -> Column:
     """Random odds over inclusion odds, mapped to (0, 1) without changing the order."""
     u = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11).cast("double") + 0.5) / float(1 << 53)
@@ -73,14 +107,11 @@ class Mix:
     """Which documents a mix takes, and how often. ``sizes`` has the columns doc_id, source and size."""
 
     def __init__(self, sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES):
-        ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-        sources = stored(
-            _named(source_targets(sizes, weights, most)).withColumn("whole", F.floor(ratio).cast("int"))
-            .withColumn("share", ratio - F.col("whole")).withColumn("room", F.col("share") * F.col("source_size"))
-            .drop("source")
-        )
-        self.sources = stored(sources.join(self._cuts(self._ranked(_named(sizes), sources)), "_source", "left"))
-        ranked = self._ranked(_named(sizes), self.sources)
+        self.most = most
+        named = _named(sizes)
+        sources = stored(_levels(named, _named(source_targets(sizes, weights, most)).drop("source"), most))
+        self.sources = stored(sources.join(self._cuts(self._ranked(named, sources).where(F.col("whole") < most)), "_source", "left"))
+        ranked = self._ranked(named, self.sources).where(F.col("whole") < most)
         columns = ["_source", "doc_id", "size", "rank", "bin"]
         found = stored(self._singles(ranked))
         taken = found
@@ -112,9 +143,9 @@ class Mix:
             .select("_source", F.col("cut.bin").alias("cut"), "cut.before")
         )
 
-    @staticmethod
-    def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
-        joined = rows.join(sources, "_source")
+    def _ranked(self, rows: DataFrame, sources: DataFrame) -> DataFrame:
+        whole, share = _times(self.most)
+        joined = rows.join(sources, "_source").withColumn("favour", _favour(F.col("size"))).withColumn("whole", whole).withColumn("share", share)
         return joined.withColumn("rank", _rank()).withColumn("bin", F.floor(F.col("rank") * BINS).cast("int"))
 
     @staticmethod
@@ -143,22 +174,25 @@ class Mix:
         return taken.select("_source", "doc_id", "size").unionByName(closing)
 
     def copies(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with source_size, target and copies: how often the mix takes each row.
+        """``docs`` (doc_id, source, size) with source_size, target and copies: how often the mix takes each row.
+
+        Repeated rows and rows that share a doc_id are taken equally often. Documents that tie in rank go by doc_id.
 
         The tables joined here have one row per source and the documents decided one by one.
         """
-        rows = self._ranked(_named(docs), self.sources.select("_source", "source_size", "target", "whole", "share", "cut"))
+        rows = self._ranked(_named(docs), self.sources.select("_source", "source_size", "target", "level", "cut"))
         singles = self.singles.withColumn("_single", F.lit(1))
         joined = rows.join(singles, (rows._source == singles._source) & rows.doc_id.eqNullSafe(singles.doc_id), "left").drop(
             singles.doc_id, singles._source)
         below = F.when((F.col("share") > 0) & (F.col("bin") < F.coalesce("cut", F.lit(BINS + 1))), 1).otherwise(0)
         copies = F.col("whole") + F.greatest(below, F.coalesce("_single", F.lit(0)))
-        return joined.withColumn("copies", copies).drop("whole", "share", "cut", "rank", "bin", "_single", "_source")
+        return joined.withColumn("copies", copies).drop(
+            "whole", "share", "level", "favour", "cut", "rank", "bin", "_single", "_source")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: rows repeated or left out, columns unchanged."""
-    row = docs.select("doc_id", "source", F.struct("*").alias("_row"))
+    row = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("_row"))
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     taken = Mix(sizes).copies(row).where("copies > 0")
     return taken.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

@@ -192,7 +192,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, re
     Rows are told apart by doc_id; those without one always stay.
     """
     surplus = near_duplicates(docs, shingle_words, reach).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(surplus), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
+    return rows.join(stored(surplus), F.col("_id") == F.col("doc_id"), "left_anti").select("_row.*")
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ from seatwise.llm.tokens import ID, tokenizer_definition, worker_encoder
 MAGIC = b"TOKSEG01"
 FIELDS = "<8s5Q"
 SEGMENT_IDS = 1 << 21
+#: Words that each process remembers while it encodes, about 200 MB.
+MEMORY = 1_000_000
 
 
 def pack_segment(doc_ids: list[int | None], documents: list[bytes]) -> bytes:
@@ -80,7 +82,7 @@ def read_segments(content: bytes) -> Iterator[tuple[list[int | None], list[np.nd
 
 def _segments(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = worker_encoder(definition), np.array([end_id], ID).tobytes()
+        encoder, end = worker_encoder(definition, MEMORY), np.array([end_id], ID).tobytes()
         doc_ids, documents, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 #: Ids are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
-#: Pieces remembered by a process, about 50 MB.
+#: Pieces remembered by a process unless it is told otherwise, about 50 MB.
 MEMO = 250_000
 
 
@@ -29,6 +29,9 @@ class TokenEncoder(dict):
     end mark, is encoded as a whole, since cuts and remembered words could break that token.
     Most pieces are one word of Latin letters. Those go straight to the tokenizer's model, in the characters
     that its normaliser and pre-tokenizer make of the letters one by one.
+
+    When the newer half of the memory is full, only the older half is forgotten. A piece met again moves to the newer
+    one, so recurring words stay.
     """
 
     _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -36,8 +39,10 @@ class TokenEncoder(dict):
     _WORD = re.compile(rf" ?[{_LETTERS}]+")
     _TAIL = re.compile(rf"(?<=[{_LETTERS}])[!-&(-/:-@\[-^`{{-~]+\Z")
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory: int = MEMO):
         super().__init__()
+        self.half = memory // 2
+        self.older: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -54,15 +59,18 @@ class TokenEncoder(dict):
         return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:].isspace() or piece[1:2].isspace():
+        if piece in self.older:
+            ids = self.older[piece]
+        elif piece[-1:].isspace() or piece[1:2].isspace():
             raise _UnevenSpace
-        if self._WORD.fullmatch(piece):
+        elif self._WORD.fullmatch(piece):
             ids = array("I", [t.id for t in self.model.tokenize(piece.translate(self.letters))]).tobytes()
         elif tail := self._TAIL.search(piece):
             ids = self[piece[:tail.start()]] + self[tail.group()]
         else:
             ids = self._whole(piece)
-        if len(self) >= MEMO:
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
@@ -88,11 +96,11 @@ class TokenEncoder(dict):
             return self._whole(piece)
 
 
-def worker_encoder(definition: str) -> TokenEncoder:
+def worker_encoder(definition: str, memory: int = MEMO) -> TokenEncoder:
     """The encoder of this Python process. It outlives a task, so the next one starts with its words."""
     kept = vars(sys.modules.setdefault("token_encoders", types.ModuleType("token_encoders")))
-    if kept.get("definition") != definition:
-        kept.update(definition=definition, encoder=TokenEncoder(definition))
+    if kept.get("made_for") != (definition, memory):
+        kept.update(made_for=(definition, memory), encoder=TokenEncoder(definition, memory))
     return kept["encoder"]
 
 

@@ -25,6 +25,9 @@ DICTIONARY_FRAME = 0x184D2A5D
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_PAGES = 300
+SAMPLE_CHARS = 1 << 16
+#: Bytes handed to the decoder at a time; what lies behind a frame's end is looked at again.
+SLICE = 1 << 14
 RECORD_ID = "urn:page:"
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -124,24 +127,31 @@ def read_archive(content: bytes) -> Iterator[dict]:
     if dictionary.startswith(zstandard.FRAME_HEADER):
         dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
     decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
-    rest = memoryview(content)[8 + size:]
-    while rest:
-        magic, size = struct.unpack_from("<II", rest) if len(rest) >= 8 else (0, 0)
+    at = 8 + size
+    while at < len(content):
+        magic, size = struct.unpack_from("<II", content, at) if len(content) >= at + 8 else (0, 0)
         if magic & 0xFFFFFFF0 == 0x184D2A50:
-            rest = rest[8 + size:]
+            at += 8 + size
             continue
-        frame = decoder.decompressobj()
-        record = frame.decompress(rest)
+        frame, record = decoder.decompressobj(), []
+        while not frame.eof and at < len(content):
+            piece = content[at:at + SLICE]
+            record.append(frame.decompress(piece))
+            at += len(piece)
         if not frame.eof:
             raise ValueError("truncated frame")
-        yield parse_record(record)
-        rest = rest[len(rest) - len(frame.unused_data):]
+        at -= len(frame.unused_data)
+        yield parse_record(b"".join(record))
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from the records of up to ``SAMPLE_PAGES`` pages; where they are too few, their own text."""
-    sample = pages.select("page_id", "url", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
-    records = [make_record(r.page_id, r.url, (r.html or "").encode(), None, False) for r in sample.collect()]
+    """A dictionary from the records of up to ``SAMPLE_PAGES`` pages; where they are too few, their own text.
+
+    Ids are picked first, so nothing but the sampled pages, up to ``SAMPLE_CHARS`` of each, reaches the driver.
+    """
+    ids = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()
+    sample = pages.where(F.col("page_id").isin([r.page_id for r in ids])).select("page_id", "url", F.left("html", F.lit(SAMPLE_CHARS)).alias("html"))
+    records = [make_record(r.page_id, r.url, (r.html or "").encode(), None, False) for r in sample.limit(SAMPLE_PAGES).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except zstandard.ZstdError:

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from seatwise.llm import packing, rans, token_files, warc
 from seatwise.llm.shared import shared_folder
+from seatwise.llm.simhash import drop_near_duplicates
 from seatwise.llm.tokens import ID, TokenEncoder, tokenizer_definition
 
 # Made-up texts with uneven white space, written-out special tokens, combining marks and a very long one.
@@ -121,3 +122,36 @@ def test_records_of_other_writers_are_read():
     content = struct.pack("<II", warc.DICTIONARY_FRAME, len(packed)) + packed + b"".join(map(encoder.compress, records))
     found = [(r["record_type"], r["payload_bytes"], r["payload"]) for r in warc.read_archive(content)]
     assert found == [("warcinfo", 16, b"software: test\r\n"), ("request", 0, b""), ("response", 5, b"abcde"), ("revisit", None, None)]
+
+
+def test_reading_an_archive_looks_at_each_byte_a_few_times(monkeypatch):
+    # Made-up archive of many records; what the decoder is given in all must stay near the archive's size.
+    record = warc.make_record(1, "http://a", os.urandom(3000), None, False)
+    frame = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(b"text " * 9)).compress(record)
+    content = struct.pack("<II", warc.DICTIONARY_FRAME, 45) + b"text " * 9 + frame * 2000
+    given, slices = [0], bytes.__getitem__
+
+    class Counted(bytes):
+        def __getitem__(self, key):
+            found = slices(self, key)
+            given[0] += len(found) if isinstance(key, slice) else 0
+            return found
+
+    assert sum(1 for _ in warc.read_archive(Counted(content))) == 2000
+    assert given[0] < 8 * len(content)
+
+
+def test_recurring_words_stay_remembered():
+    encoder = TokenEncoder(tokenizer_definition("byte_bpe_50k.json"), memory=200)
+    want = encoder.ids("often")
+    for i in range(2000):
+        encoder.ids(f"often w{i}")
+        assert "often" in encoder or "often" in encoder.older
+        assert len(encoder) + len(encoder.older) <= 202
+    assert encoder.ids("often") == want
+
+
+def test_columns_with_dots_survive_near_duplicates(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "y")], "doc_id long, text string, `a.b` string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and [r[0] for r in kept.collect()] == [1]

@@ -1,51 +1,44 @@
-import hashlib
-
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise.llm import credentials, fingerprints, mixing
 from seatwise.llm.quality import QualityNetwork, quality_score
 from seatwise.llm.toxicity import ToxicityModel, toxicity
 
 
-def test_edited_copies_and_likeness(spark):
-    texts = {3: "one two three four five six seven eight " * 20, 1: "é" * 9, 7: "", 9: "x"}
-    docs = spark.createDataFrame([*texts.items(), (None, "abcd")], "doc_id long, text string")
-    found = {r.doc_id: r for r in fingerprints.edit_likeness(docs).collect()}
-    ids = sorted(texts)
-    for i, doc_id in enumerate(ids):
-        text, after = texts[doc_id], texts[ids[(i + 1) % len(ids)]]
-        cut = len(text) // 4
-        assert found[doc_id].edited_sha256 == hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest()
-        assert 0 <= found[doc_id].near_next <= 1 and 0 <= found[doc_id].near_edited <= 1
-    assert found[None].edited_sha256 == hashlib.sha256(b"abc").hexdigest() and found[None].near_next is None
-    assert found[7].near_edited == 1
-
-
-def test_short_texts_are_compared_exactly(spark):
-    texts = [" ".join(f"w{i}x{j}" for j in range(12 + i)) for i in range(30)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-
-    def shingles(text):
-        words = text.split()
-        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
-
-    for r in fingerprints.edit_likeness(docs).collect():
-        text, after = texts[r.doc_id], texts[(r.doc_id + 1) % len(texts)]
-        cut = len(text) // 4
-        a, b = shingles(text), shingles(text[:len(text) - cut] + after[:cut])
-        assert r.near_edited == pytest.approx(len(a & b) / min(len(a), len(b)))
-
-
-def test_merged_fingerprint_is_that_of_the_union(spark):
-    from pyspark.sql import functions as F
-
-    a, b = " ".join(f"a{i}" for i in range(300)), " ".join(f"b{i}" for i in range(300))
-    row = spark.createDataFrame([(a, b)], "a string, b string").select(
-        fingerprints.sketch(F.col("a")).alias("a"), fingerprints.sketch(F.col("b")).alias("b")
-    ).withColumn("both", fingerprints.merged(F.col("a"), F.col("b"))).withColumn("part", fingerprints.containment(F.col("a"), F.col("both")))
-    found = row.first()
-    assert set(found.both) <= set(found.a) | set(found.b) and found.part > 0.9
+@pytest.mark.parametrize("words,mean_error", [(12, 0.12), (40, 0.07), (400, 0.03)])
+def test_likeness_is_close_to_that_of_all_shingles(spark, words, mean_error):
+    rng = np.random.default_rng(words)
+    word = lambda: "".join(rng.choice(list("aeioulnrst"), rng.integers(2, 9)))
+    pairs = []
+    for i in range(60):
+        text = " ".join(word() for _ in range(words))
+        cut = len(text) * (i % 4) // 4
+        pairs.append((text, text[:len(text) - cut] + " ".join(word() for _ in range(words))[:cut]))
+    rows = spark.createDataFrame(pairs, "a string, b string").withColumn("near", fingerprints.containment(
+        fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b")))).collect()
+    shingles = lambda text: {text[i:i + 12] for i in range(len(text) - 11)}
+    true = [len(shingles(r.a) & shingles(r.b)) / min(len(shingles(r.a)), len(shingles(r.b))) for r in rows]
+    assert np.mean([abs(r.near - t) for r, t in zip(rows, true)]) < mean_error
+    assert all(r.near == 1 for r in rows if r.a == r.b)
+
+
+def test_fingerprints_of_odd_texts(spark):
+    texts = [None, "", "a", "éé中中", "x" * 500_000, "abcdefghijkl"]
+    docs = spark.createDataFrame([(t, "clash") for t in texts], "text string, sketch string")
+    found = [r[0] for r in docs.select(fingerprints.sketch(F.col("text"))).collect()]
+    assert found[0] == found[1] and all(len(f) == 1 for f in found)
+
+
+def test_merged_fingerprint_is_that_of_all_shingles(spark):
+    texts = [("abcdefghijkl", "bcdefghijklm"), ("".join(map(str, range(300))), "x"), ("z" * 40, "".join(map(str, range(900))))]
+    rows = spark.createDataFrame(texts, "a string, b string").select(
+        fingerprints.sketch(F.col("a")).alias("a"), fingerprints.sketch(F.col("b")).alias("b")).withColumn(
+        "both", fingerprints.merged(F.col("a"), F.col("b")))
+    for r in rows.collect():
+        low = sorted({h for h in r.a + r.b if h < fingerprints.THRESHOLD})
+        assert r.both == (low or [min(r.a + r.b)])
 
 
 def test_weak_credential_parts_need_their_counterparts(spark):
@@ -101,6 +94,30 @@ def test_mix_meets_targets_and_repeats(spark):
         assert all(0 <= r.copies <= 3 for r in mine)
 
 
+def test_documents_are_taken_as_often_as_their_odds_say(spark):
+    """Many sources with the same documents stand for many draws."""
+    sizes, draws = [3, 9, 20, 40, 90, 200, 300, 700], 40
+    rows = [(s * 1000 + i, f"s{s:04}", sizes[i % 8]) for s in range(2 * draws) for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    found = {}
+    for r in mixing.Mix(table, weights=(3.0, 1.0)).copies(table).collect():
+        found.setdefault((int(r.source[1:]) % 2, r["size"]), []).append(r.copies)
+    for part, ratio in ((0, 1.5), (1, 0.5)):
+        favour = np.array([2 ** (int(np.log2(n)) / 4) for n in sizes])
+        level = ratio * sum(sizes) / (favour @ sizes)  # no document reaches the limit of three here
+        for n, expected in zip(sizes, level * favour):
+            copies = found[part, n]
+            assert set(copies) <= {int(expected), int(expected) + 1}
+            assert np.mean(copies) == pytest.approx(expected, abs=0.05)
+
+
+def test_mixing_ties_and_repeated_rows(spark):
+    rows = [(1, "a", 5, "x")] * 4 + [(2, "a", 5, "x"), (None, "a", 5, None), (3, None, 0, None), (4, "b", 900, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long, words string")
+    found = mixing.Mix(table).copies(table).collect()
+    assert len(found) == 8 and len({r.copies for r in found if r.doc_id == 1}) == 1 and all(0 <= r.copies <= 3 for r in found)
+
+
 def test_many_short_documents_replace_one_that_is_too_long(spark):
     rows = [(i, "long" if i % 2 else "short", 200_000 if i % 200 == 1 else 400) for i in range(4000)]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -116,8 +133,6 @@ def test_mixing_empty_and_wordless_tables(spark):
 
 
 def test_quality_network_tells_held_out_texts(spark):
-    from pyspark.sql import functions as F
-
     rng = np.random.default_rng(1)
     word = lambda: "".join(rng.choice(list("aeioulnrst"), rng.integers(2, 8)))
     good = lambda: " ".join(word() for _ in range(rng.integers(20, 200))).capitalize() + "."
@@ -132,8 +147,6 @@ def test_quality_network_tells_held_out_texts(spark):
 
 
 def test_toxic_sentence_is_found_from_document_labels(spark):
-    from pyspark.sql import functions as F
-
     rng = np.random.default_rng(2)
     sentence = lambda: " ".join(rng.choice(["sun", "tree", "river", "stone", "cloud", "bird"], 6)) + "."
     def text(toxic):
