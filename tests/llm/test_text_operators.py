@@ -7,7 +7,7 @@ from seatwise.llm.quality import QualityNetwork, quality_score
 from seatwise.llm.toxicity import ToxicityModel, toxicity
 
 
-@pytest.mark.parametrize("words,mean_error", [(12, 0.12), (40, 0.07), (400, 0.03)])
+@pytest.mark.parametrize("words,mean_error", [(12, 0.2), (40, 0.1), (400, 0.03)])
 def test_likeness_is_close_to_that_of_all_shingles(spark, words, mean_error):
     rng = np.random.default_rng(words)
     word = lambda: "".join(rng.choice(list("aeioulnrst"), rng.integers(2, 9)))
@@ -18,7 +18,7 @@ def test_likeness_is_close_to_that_of_all_shingles(spark, words, mean_error):
         pairs.append((text, text[:len(text) - cut] + " ".join(word() for _ in range(words))[:cut]))
     rows = spark.createDataFrame(pairs, "a string, b string").withColumn("near", fingerprints.containment(
         fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b")))).collect()
-    shingles = lambda text: {text[i:i + 12] for i in range(len(text) - 11)}
+    shingles = lambda text: {tuple(text.split()[i:i + 5]) for i in range(len(text.split()) - 4)}
     true = [len(shingles(r.a) & shingles(r.b)) / min(len(shingles(r.a)), len(shingles(r.b))) for r in rows]
     assert np.mean([abs(r.near - t) for r, t in zip(rows, true)]) < mean_error
     assert all(r.near == 1 for r in rows if r.a == r.b)
