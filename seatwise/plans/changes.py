@@ -18,12 +18,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions import preferences as prefs
+from seatwise.operators.ids import unused_id
+from seatwise.operators.numbering import number_rows
 from seatwise.plans.reports import route_revenue
 from seatwise.sources.schemas import SCHEMAS
+from seatwise.sources.sinks import JobOutput
 from seatwise.sources.snapshot import Snapshot
 
 
@@ -82,15 +85,16 @@ def trip_change_log(before: DataFrame, after: DataFrame) -> DataFrame:
 def expand_trip_seats(db: Snapshot, new_trips: DataFrame | None = None) -> DataFrame:
     """Free inventory rows for trips without any: one per active seat of the trip's vehicle.
 
-    By default the new trips are active trips with no inventory row.  The
-    row id is a hash of (trip_id, seat_id), so a rerun produces the same ids.
+    By default the new trips are active trips with no inventory row.  Row ids
+    go on from the largest stored one, by trip and seat, so a rerun produces the same ids.
     """
     if new_trips is None:
         new_trips = db.trips.where(F.col("status") == 1).join(db.trip_seats.select("trip_id"), "trip_id", "left_anti")
     seats = db.seats.where(F.col("is_active")).select("seat_id", "vehicle_id")
-    return new_trips.select("trip_id", "vehicle_id").join(seats, "vehicle_id").select(
+    rows = new_trips.select("trip_id", "vehicle_id").join(seats, "vehicle_id").select("trip_id", "seat_id")
+    return number_rows(rows, "trip_id", "seat_id").select(
         "trip_id", "seat_id", F.lit(False).alias("is_reserved"),
-        F.xxhash64("trip_id", "seat_id").alias("trip_seat_id"),
+        unused_id(db, "trip_seats", "trip_seat_id", F.col("n") + 1).alias("trip_seat_id"),
         F.lit(None).cast("timestamp_ntz").alias("reserved_at"),
     )
 
@@ -397,6 +401,38 @@ FROM last WHERE op <> 'delete'
 """
 
 
+def reservation_versions(db: Snapshot, changes: DataFrame | None = None, block: int = 1 << 20) -> JobOutput:
+    """Every version of each reservation with the time it held: from ``valid_from`` until before ``valid_to``.
+
+    The snapshot row comes first, without a beginning. Each event ends the version before it, and all but deletions
+    start one. An event that was late counts from the latest time seen before it, so versions never overlap. Events of
+    a reservation are followed within blocks of ``seq`` and then from block to block, so no history is sorted in one
+    task. The history is written anew from the same feed, so a rerun adds nothing.
+    """
+    feed = db.reservation_changes if changes is None else changes
+    first = db.reservations.select("reservation_id", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("ts"),
+                                   F.lit(True).alias("starts"), F.struct(*_IMAGE).alias("image"))
+    events = first.unionByName(distinct_events(feed).select(
+        "reservation_id", "seq", "ts", (F.col("op") != "delete").alias("starts"), F.col("after").alias("image")))
+    events = events.withColumn("_block", F.coalesce(F.floor(F.col("seq") / block), F.lit(-1)))
+    key, order = ["reservation_id", "_block"], F.asc_nulls_first("seq")
+    inside = Window.partitionBy(*key).orderBy(order)
+    started = F.col("starts").cast("int")
+    followed = events.select("*", F.max("ts").over(inside).alias("_latest"), F.sum(started).over(inside).alias("_nth"),
+                             F.lead("ts").over(inside).alias("_next"))
+    across = Window.partitionBy("reservation_id").orderBy("_block")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.groupBy(*key).agg(F.max("ts").alias("_max"), F.sum(started).alias("_n"), F.min_by("ts", "seq").alias("_first")).select(
+        *key, F.max("_max").over(earlier).alias("_latest_before"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.lead("_first").over(across).alias("_next_block"))
+    since, until = F.greatest("_latest", "_latest_before"), F.coalesce("_next", "_next_block")
+    versions = followed.join(blocks, key).where("starts").select(
+        "reservation_id", (F.col("_before") + F.col("_nth")).cast("int").alias("version"),
+        F.when(F.col("seq").isNotNull(), since).alias("valid_from"),
+        F.when(until.isNotNull(), F.greatest(until, since)).alias("valid_to"), *[F.col(f"image.{c}").alias(c) for c in _IMAGE])
+    return JobOutput(versions, tables={"reservation_versions": versions})
+
+
 def route_revenue_after_changes(db: Snapshot) -> DataFrame:
     """Route revenue over reservations brought up to date by the change feed."""
     return route_revenue(db, reservations=merge_reservation_changes(db))
@@ -446,3 +482,7 @@ def merge_reservation_changes_job(spark: SparkSession, path: str) -> DataFrame:
 
 def route_revenue_after_changes_job(spark: SparkSession, path: str) -> DataFrame:
     return route_revenue_after_changes(Snapshot(spark, path))
+
+
+def reservation_versions_job(spark: SparkSession, path: str) -> DataFrame:
+    return reservation_versions(Snapshot(spark, path)).result
