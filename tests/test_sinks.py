@@ -1,10 +1,13 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise import Snapshot
 from seatwise.plans import upkeep
 from seatwise.plans.quality import load_snapshot
 from seatwise.sources.history import History
-from seatwise.sources.sinks import JobOutput
+from seatwise.sources.sinks import JobOutput, materialize
 
 
 def test_published_tables_are_the_next_snapshot(spark, sf001, scratch_dir):
@@ -44,3 +47,13 @@ def test_typed_snapshot_round_trip(spark, sf001, scratch_dir):
     typed = History(Snapshot(spark, sf001), scratch_dir).publish("load", out)
     for name in ("trips", "reservations", "users"):
         assert sorted(typed.table(name).collect()) == sorted(out.tables[name].collect())
+
+
+def test_rows_computed_once_take_little_disk(spark):
+    def size() -> int:
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(spark.conf.get("spark.checkpoint.dir")) for f in files)
+
+    before = size()
+    rows = materialize(spark.range(200_000).select("id", F.lit("Reserved").alias("status"), F.lit("Pending").alias("payment_status")))
+    assert size() - before < 10 * 200_000
+    assert rows.where("status = 'Reserved' and payment_status = 'Pending'").agg(F.sum("id")).first()[0] == sum(range(200_000))
